@@ -1,0 +1 @@
+"""Incremental ingestion of newly landed export files with Structured Streaming."""
