@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, over views named like the landed tables."""
+
+ORACLE_SQL: dict[str, str] = {}
