@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomcast.operators import cleaning, compset, surveys
 from roomcast.operators.bookings import booking_pace, confirmed_bookings, rooms_on_books
 from roomcast.plans.daily_jobs import STUDY_END, STUDY_START
+from roomcast.plans import sql_parts
 from roomcast.plans.stages import write_stage
 from roomcast.sources.tables import read_table
 
@@ -147,3 +148,76 @@ def weekly_scores(spark: SparkSession, root: str) -> DataFrame:
     """The pivoted weekly survey scores used by the daily table."""
     return run_pivot_metrics(spark, root)
 
+
+
+# What the jobs above return, stated as DuckDB SQL over views named like the
+# landed tables.  Tests run each statement and compare it with the Spark job.
+
+NULL_SENTINELS_SQL = (
+    "SELECT property_id, confirmation_number, stay_date, row_number, "
+    f"{sql_parts.no_sentinel('rate')} AS rate FROM stay_nights"
+)
+
+CLEAN_STAY_NIGHTS_SQL = (
+    f"SELECT property_id, confirmation_number, stay_date, {sql_parts.no_sentinel('rate')} AS rate, room_type, "
+    "rate_code_description, market_code_description, source_code_description, extract_file, row_number "
+    "FROM stay_nights WHERE NOT (confirmation_number IS NULL AND stay_date IS NULL "
+    "AND (rate IS NULL OR isnan(rate)) AND room_type IS NULL AND rate_code_description IS NULL "
+    "AND market_code_description IS NULL AND source_code_description IS NULL)"
+)
+
+CLEAN_BOOKINGS_SQL = sql_parts.clean_bookings_select()
+
+CONFIRMED_BOOKINGS_SQL = (
+    "SELECT confirmation_number, property_id, created_date, arrival_date, "
+    "floor(date_diff('second', created_date, arrival_date::TIMESTAMP) / 86400.0)::INTEGER AS lead_days "
+    f"FROM ({CLEAN_BOOKINGS_SQL}) WHERE NOT is_cancelled AND created_date IS NOT NULL "
+    f"AND arrival_date IS NOT NULL AND arrival_date BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}'"
+)
+
+BOOKING_PACE_SQL = (
+    "SELECT property_id, arrival_date, "
+    + ", ".join(f"count_if(lead_days >= {n})::BIGINT AS pickup_{n}d" for n in (7, 14, 21, 30, 60))
+    + f" FROM ({CONFIRMED_BOOKINGS_SQL}) GROUP BY property_id, arrival_date"
+)
+
+ROOMS_ON_BOOKS_SQL = (
+    "SELECT property_id, stay_date, count(confirmation_number)::BIGINT AS total_rooms_on_books, "
+    f"{sql_parts.half_even_mean(sql_parts.scaled_sum('r'), 'count(r)', 2)} AS avg_booked_rate "
+    f"FROM (SELECT *, {sql_parts.no_sentinel('rate')} AS r FROM stay_nights) GROUP BY property_id, stay_date"
+)
+
+CLEAN_DAILY_STATS_SQL = (
+    "SELECT property_id, business_date, room_type, total_physical_rooms_by_room_type, ooo_rooms, cancelled_rooms, "
+    "day_use_rooms, no_show_rooms, deduct_individual_rooms, deduct_group_rooms, room_nights, "
+    + ", ".join(f"{sql_parts.nan_null(c)} AS {c}" for c in ("room_revenue", "food_revenue", "other_revenue", "total_revenue"))
+    + f", {sql_parts.nan_null('average_rate')} AS adr FROM room_type_stats"
+)
+
+CLEAN_RATE_CHANGES_SQL = sql_parts.clean_rate_changes_select()
+
+RATE_DELTAS_SQL = (
+    f"SELECT edit_id, {sql_parts.plain_number('new_rate')} AS new_rate, {sql_parts.plain_number('old_rate')} AS old_rate, "
+    f"{sql_parts.plain_number('new_rate')} - {sql_parts.plain_number('old_rate')} AS rate_change FROM rate_edits"
+)
+
+COMPSET_KPIS_SQL = (
+    "SELECT property_id, business_date, str_occ, str_adr, str_revpar, comp_occ, comp_adr, comp_revpar FROM ("
+    + sql_parts.compset_metrics(f"SELECT property_id, {sql_parts.period_date('period')} AS business_date, * EXCLUDE (property_id) FROM compset_reports")
+    + ")"
+)
+
+MARKET_INDICES_SQL = (
+    "SELECT property_id, business_date, mpi, ari, rgi FROM ("
+    + sql_parts.compset_metrics(f"SELECT property_id, {sql_parts.period_date('period')} AS business_date, * EXCLUDE (property_id) FROM compset_reports")
+    + ")"
+)
+
+BACKFILL_FROM_NEXT_YEAR_SQL = sql_parts.backfill_select(STUDY_START)
+
+CLEAN_COMPSET_SQL = (
+    "SELECT property_id, business_date, demand, supply, revenue, comp_set_demand, comp_set_supply, comp_set_revenue, "
+    "str_occ, str_adr, str_revpar, comp_occ, comp_adr, comp_revpar, mpi, ari, rgi FROM ("
+    + sql_parts.clean_compset_select(STUDY_START)
+    + ")"
+)

@@ -14,6 +14,7 @@ from roomcast.operators.history import OWN_LAGS, OWN_SERIES, OWN_WINDOWS, with_o
 from roomcast.operators.kpis import daily_kpis, daily_rollup, market_daily_kpis
 from roomcast.operators.pricing import asof_retail_rate
 from roomcast.operators.temporal import date_spine, lag_columns, rolling_mean_columns
+from roomcast.plans import sql_parts
 from roomcast.sources.tables import read_table
 
 STUDY_START = "2024-01-01"
@@ -96,3 +97,81 @@ def run_date_spine(spark: SparkSession, root: str) -> DataFrame:
     props = read_table(spark, root, "properties")
     start = F.greatest(F.coalesce(F.col("opened_date"), F.lit(STUDY_START).cast("date")), F.lit(STUDY_START).cast("date"))
     return date_spine(props, ["property_id"], start, F.lit(STUDY_END).cast("date"))
+
+
+# What the jobs above return, stated as DuckDB SQL over views named like the
+# landed tables.  Tests run each statement and compare it with the Spark job.
+
+DAILY_ROLLUP_SQL = sql_parts.daily_rollup_select()
+
+DAILY_KPIS_SQL = sql_parts.daily_kpis_select()
+
+MARKET_DAILY_KPIS_SQL = (
+    "SELECT market_id, business_date, count(DISTINCT r.property_id)::BIGINT AS properties, "
+    "(sum(total_physical_rooms_by_room_type) - sum(ooo_rooms))::BIGINT AS available_rooms, "
+    "COALESCE(sum(room_nights), 0)::BIGINT AS room_nights, "
+    f"COALESCE({sql_parts.exact_sum(sql_parts.nan_null('room_revenue'))}, 0) AS room_revenue, "
+    f"round_even({sql_parts.ratio('COALESCE(sum(room_nights), 0)', 'sum(total_physical_rooms_by_room_type) - sum(ooo_rooms)')}, 4) AS occupancy_rate, "
+    f"round_even({sql_parts.ratio(sql_parts.exact_sum(sql_parts.nan_null('room_revenue')), 'COALESCE(sum(room_nights), 0)')}, 2) AS adr, "
+    f"round_even({sql_parts.ratio(sql_parts.exact_sum(sql_parts.nan_null('room_revenue')), 'sum(total_physical_rooms_by_room_type) - sum(ooo_rooms)')}, 2) AS revpar "
+    "FROM room_type_stats r JOIN properties p ON r.property_id = p.property_id "
+    "WHERE business_date IS NOT NULL GROUP BY market_id, business_date"
+)
+
+_OBSERVED_DAYS = "SELECT DISTINCT property_id, business_date FROM room_type_stats WHERE business_date IS NOT NULL"
+
+CALENDAR_FEATURES_SQL = (
+    "SELECT property_id, business_date, (isodow(business_date) - 1)::INTEGER AS day_of_week, "
+    "dayname(business_date) AS day_name, month(business_date)::INTEGER AS month, "
+    "monthname(business_date) AS month_name, quarter(business_date)::INTEGER AS quarter, "
+    "week(business_date)::INTEGER AS iso_week, isodow(business_date) >= 6 AS is_weekend "
+    f"FROM ({_OBSERVED_DAYS})"
+)
+
+DATE_SPINE_SQL = (
+    "SELECT property_id, unnest(generate_series(greatest(COALESCE(opened_date, DATE '2024-01-01'), "
+    f"DATE '{STUDY_START}'), DATE '{STUDY_END}', INTERVAL 1 DAY))::DATE AS business_date FROM properties"
+)
+
+_SERIES = "(PARTITION BY property_id ORDER BY business_date)"
+
+LAG_FEATURES_SQL = (
+    "SELECT property_id, business_date, "
+    + ", ".join(
+        f"round_even(lag({src}, {n}) OVER {_SERIES}, 4) AS {alias}_lag_{n}d"
+        for alias, src in (("occ", "occupancy_rate"), ("rev", "room_revenue"), ("adr", "adr"))
+        for n in (7, 14, 28, 364)
+    )
+    + f" FROM ({DAILY_KPIS_SQL})"
+)
+
+
+def _trailing(n: int) -> str:
+    return f"(PARTITION BY property_id ORDER BY business_date ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+
+_OWN = (("occ", "occupancy_rate"), ("rev", "room_revenue"), ("adr", "adr"))
+
+ROLLING_FEATURES_SQL = (
+    "SELECT property_id, business_date, "
+    + ", ".join(
+        f"{sql_parts.half_even_mean(f's_{a}_{n}', f'n_{a}_{n}', 4)} AS {a}_roll_{n}d" for a, _ in _OWN for n in (7, 28)
+    )
+    + " FROM (SELECT *, "
+    + ", ".join(
+        f"{sql_parts.scaled_sum(src, _trailing(n))} AS s_{a}_{n}, COUNT({src}) OVER {_trailing(n)} AS n_{a}_{n}"
+        for a, src in _OWN
+        for n in (7, 28)
+    )
+    + f" FROM ({DAILY_KPIS_SQL}))"
+)
+
+ASOF_RETAIL_RATE_SQL = sql_parts.asof_retail_select(_OBSERVED_DAYS)
+
+DAILY_KPI_SLICE_SQL = (
+    "SELECT property_id, business_date, occupancy_rate, adr, revpar, retail_rate, "
+    f"round_even(lag(occupancy_rate, 7) OVER {_SERIES}, 4) AS occ_lag_7d, "
+    f"{sql_parts.half_even_mean('s28', 'n28', 4)} AS occ_roll_28d "
+    f"FROM (SELECT *, {sql_parts.scaled_sum('occupancy_rate', _trailing(28))} AS s28, "
+    f"COUNT(occupancy_rate) OVER {_trailing(28)} AS n28 FROM ({sql_parts.asof_retail_select(DAILY_KPIS_SQL)}))"
+)
