@@ -119,3 +119,77 @@ def run_event_rollups(spark: SparkSession, root: str) -> DataFrame:
 def run_event_proximity(spark: SparkSession, root: str) -> DataFrame:
     """Days to the next major event day per market, capped at 14."""
     return event_table(spark, root).select("market_id", "business_date", "days_to_next_event")
+
+
+# What some jobs above return, stated as DuckDB SQL over views named like the
+# landed tables.  Tests run each statement and compare it with the Spark job.
+
+HOLIDAY_FEED_JSON_SQL = (
+    "SELECT payload_id, pos, business_date, holiday_name FROM ("
+    "SELECT payload_id, (i - 1)::INTEGER AS pos, "
+    "try_strptime(json_extract_string(body, '$[' || (i - 1) || '].date'), '%Y-%m-%d')::DATE AS business_date, "
+    "json_extract_string(body, '$[' || (i - 1) || '].localName') AS holiday_name "
+    "FROM (SELECT payload_id, body, unnest(range(1, json_array_length(body::JSON)::BIGINT + 1)) AS i "
+    "FROM feed_payloads WHERE feed = 'holidays_json')) WHERE business_date IS NOT NULL"
+)
+
+_WEATHER_ARRAYS = {
+    "temperature_2m_max": "temp_max_f",
+    "temperature_2m_min": "temp_min_f",
+    "temperature_2m_mean": "temp_mean_f",
+    "precipitation_sum": "precipitation_in",
+    "snowfall_sum": "snowfall_in",
+    "windspeed_10m_max": "windspeed_max_mph",
+}
+
+WEATHER_FEED_SQL = (
+    "SELECT market_id, try_strptime(t, '%Y-%m-%d')::DATE AS business_date, "
+    + ", ".join(_WEATHER_ARRAYS.values())
+    + ", code::INTEGER AS weathercode FROM (SELECT market_id, "
+    "unnest(json_extract(body, '$.daily.time')::VARCHAR[]) AS t, "
+    + ", ".join(f"unnest(json_extract(body, '$.daily.{k}')::DOUBLE[]) AS {v}" for k, v in _WEATHER_ARRAYS.items())
+    + ", unnest(json_extract(body, '$.daily.weathercode')::DOUBLE[]) AS code "
+    "FROM feed_payloads WHERE feed = 'weather')"
+)
+
+BASEBALL_HOME_DATES_SQL = (
+    "WITH d AS (SELECT market_id, unnest(from_json(json_extract(body, '$.dates'), "
+    "'[{\"date\":\"VARCHAR\",\"games\":[{\"teams\":{\"home\":{\"team\":{\"id\":\"BIGINT\"}}}}]}]')) AS dd "
+    "FROM feed_payloads WHERE feed = 'baseball'), "
+    "g AS (SELECT market_id, try_strptime(dd.\"date\", '%Y-%m-%d')::DATE AS game_date, unnest(dd.games) AS gg FROM d), "
+    "t AS (SELECT market_id, unnest(baseball_team_ids) AS team_id FROM markets) "
+    "SELECT DISTINCT t.market_id, t.team_id, g.game_date FROM g JOIN t "
+    "ON g.market_id = t.market_id AND gg.teams.home.team.id = t.team_id WHERE g.game_date IS NOT NULL"
+)
+
+HOCKEY_HOME_DATES_SQL = (
+    "WITH g AS (SELECT market_id, unnest(from_json(json_extract(body, '$.games'), "
+    "'[{\"gameDate\":\"VARCHAR\",\"homeTeam\":{\"abbrev\":\"VARCHAR\"}}]')) AS gg "
+    "FROM feed_payloads WHERE feed = 'hockey'), "
+    "t AS (SELECT market_id, unnest(hockey_team_abbrevs) AS abbrev FROM markets) "
+    "SELECT DISTINCT t.market_id, t.abbrev, try_strptime(left(gg.gameDate, 10), '%Y-%m-%d')::DATE AS game_date "
+    "FROM g JOIN t ON g.market_id = t.market_id AND gg.homeTeam.abbrev = t.abbrev "
+    "WHERE try_strptime(left(gg.gameDate, 10), '%Y-%m-%d') IS NOT NULL"
+)
+
+BASKETBALL_HOME_DATES_SQL = (
+    "WITH g AS (SELECT market_id, unnest(from_json(json_extract(body, '$.rows'), "
+    "'[{\"Team_ID\":\"BIGINT\",\"GAME_DATE\":\"VARCHAR\",\"MATCHUP\":\"VARCHAR\"}]')) AS r "
+    "FROM feed_payloads WHERE feed = 'basketball'), "
+    "t AS (SELECT market_id, unnest(basketball_team_ids) AS team_id FROM markets), "
+    "p AS (SELECT market_id, r.Team_ID AS team_id, r.MATCHUP AS matchup, "
+    "try_strptime(trim(r.GAME_DATE), '%b %d, %Y')::DATE AS game_date FROM g) "
+    "SELECT DISTINCT t.market_id, t.team_id, p.game_date FROM p JOIN t "
+    "ON p.market_id = t.market_id AND p.team_id = t.team_id "
+    "WHERE p.game_date IS NOT NULL AND NOT COALESCE(contains(p.matchup, '@'), FALSE)"
+)
+
+TICKET_LISTINGS_SQL = (
+    "WITH e AS (SELECT payload_id, market_id, json_extract_string(body, '$.venue_query') AS venue_query, "
+    "unnest(range(json_array_length(json_extract(body, '$._embedded.events'))::BIGINT)) AS i, body "
+    "FROM feed_payloads WHERE feed = 'listings') "
+    "SELECT payload_id, i::INTEGER AS pos, market_id, venue_query, "
+    "try_strptime(json_extract_string(body, '$._embedded.events[' || i || '].dates.start.localDate'), '%Y-%m-%d')::DATE AS event_date, "
+    "COALESCE(json_extract_string(body, '$._embedded.events[' || i || '].classifications[0].segment.name'), '') AS segment "
+    "FROM e WHERE json_extract_string(body, '$._embedded.events[' || i || '].dates.start.localDate') IS NOT NULL"
+)

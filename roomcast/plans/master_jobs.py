@@ -27,6 +27,7 @@ from roomcast.operators.kpis import daily_rollup, with_daily_kpis
 from roomcast.operators.pricing import asof_retail_rate
 from roomcast.operators.temporal import fill_forward_backward, strict_point_distances
 from roomcast.plans.daily_jobs import STUDY_END, STUDY_START
+from roomcast.plans import sql_parts
 from roomcast.plans.stages import write_stage
 from roomcast.sources.tables import read_table
 
@@ -240,3 +241,15 @@ def history_columns() -> list[str]:
     """Names of every own and comp-set history feature."""
     return own_lag_names() + own_roll_names() + compset_history_names()
 
+
+
+# What a job above returns, stated as DuckDB SQL over views named like the
+# landed tables.  Tests run the statement and compare it with the Spark job.
+
+TEMPORAL_SPLIT_SQL = (
+    f"SELECT property_id, business_date, CASE WHEN business_date < DATE '{TRAIN_CUTOFF}' THEN 'train' ELSE 'test' END AS split, "
+    f"CASE WHEN business_date < DATE '{VALIDATION_START}' THEN 'fit' "
+    f"WHEN business_date < DATE '{TRAIN_CUTOFF}' THEN 'validation' ELSE 'test' END AS role, "
+    "room_revenue AS target_revenue, occupancy_rate AS target_occupancy, adr AS target_adr "
+    f"FROM ({sql_parts.daily_kpis_select()})"
+)

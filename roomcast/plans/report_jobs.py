@@ -12,6 +12,7 @@ from roomcast.operators import cleaning, compset, profiling
 from roomcast.operators.periods import period_kpis_yoy, period_slices
 from roomcast.plans.daily_jobs import observed_days, run_daily_kpis
 from roomcast.plans.master_jobs import daily_master_table
+from roomcast.plans import sql_parts
 from roomcast.sources.catalog import source_catalog_scan
 from roomcast.sources.schemas import LANDED_SOURCES
 from roomcast.sources.tables import read_table
@@ -113,3 +114,106 @@ def run_period_slices(spark: SparkSession, root: str) -> DataFrame:
 def run_period_kpis_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, occupancy, ADR and RevPAR per property and period against a year earlier."""
     return period_kpis_yoy(run_daily_kpis(spark, root), ["property_id"])
+
+
+# What some jobs above return, stated as DuckDB SQL over views named like the
+# landed tables.  Tests run each statement and compare it with the Spark job.
+
+_DAYS_WITH_ANCHOR = (
+    "SELECT d.*, l.last_day FROM ({days}) d JOIN (SELECT property_id, max(business_date) AS last_day "
+    "FROM ({days}) GROUP BY property_id) l ON d.property_id = l.property_id"
+)
+
+_SLICE_TESTS = [
+    ("W", "current", "business_date > last_day - 7 AND business_date <= last_day"),
+    ("W", "prior", "business_date > ((last_day - 7) - INTERVAL 1 YEAR)::DATE AND business_date <= (last_day - INTERVAL 1 YEAR)::DATE"),
+    ("M", "current", "date_trunc('month', business_date) = date_trunc('month', last_day)"),
+    ("M", "prior", "date_trunc('month', business_date) = date_trunc('month', last_day - INTERVAL 1 YEAR)"),
+    ("Q", "current", "date_trunc('quarter', business_date) = date_trunc('quarter', last_day)"),
+    ("Q", "prior", "date_trunc('quarter', business_date) = date_trunc('quarter', last_day - INTERVAL 1 YEAR)"),
+    ("Y", "current", "year(business_date) = year(last_day)"),
+    ("Y", "prior", "year(business_date) = year(last_day) - 1"),
+]
+
+
+def _sliced(days: str) -> str:
+    anchored = _DAYS_WITH_ANCHOR.format(days=days)
+    return " UNION ALL ".join(
+        f"SELECT *, '{p}' AS period, '{s}' AS slice FROM ({anchored}) WHERE {test}" for p, s, test in _SLICE_TESTS
+    )
+
+
+PERIOD_SLICES_SQL = (
+    "SELECT property_id, period, slice, business_date FROM ("
+    + _sliced("SELECT DISTINCT property_id, business_date FROM room_type_stats WHERE business_date IS NOT NULL")
+    + ")"
+)
+
+
+def _change(name: str) -> str:
+    cur, pri = f"{name}_current", f"{name}_prior"
+    return (
+        f"CASE WHEN {pri} IS NULL THEN NULL WHEN {pri} = 0 THEN 0.0 "
+        f"ELSE ({cur} - {pri}) / abs({pri}) * 100 END AS {name}_change"
+    )
+
+
+def _slice_mean(value: str, slice_name: str) -> str:
+    v = f"CASE WHEN slice = '{slice_name}' THEN {value} END"
+    return sql_parts.exact_mean(v)
+
+
+_CURRENT_REVENUE = "CASE WHEN slice = 'current' THEN total_revenue END"
+_PRIOR_REVENUE = "CASE WHEN slice = 'prior' THEN total_revenue END"
+
+PERIOD_KPIS_YOY_SQL = (
+    "SELECT property_id, period, revenue_current, revenue_prior, " + _change("revenue") + ", "
+    "occupancy_current, occupancy_prior, " + _change("occupancy") + ", "
+    "adr_current, adr_prior, " + _change("adr") + ", revpar_current, revpar_prior, " + _change("revpar")
+    + " FROM (SELECT property_id, period, "
+    + f"COALESCE({sql_parts.exact_sum(_CURRENT_REVENUE)}, 0) AS revenue_current, "
+    + f"COALESCE({sql_parts.exact_sum(_PRIOR_REVENUE)}, 0) AS revenue_prior, "
+    + f"{_slice_mean('occupancy_rate * 100', 'current')} AS occupancy_current, "
+    + f"{_slice_mean('occupancy_rate * 100', 'prior')} AS occupancy_prior, "
+    + f"{_slice_mean('adr', 'current')} AS adr_current, {_slice_mean('adr', 'prior')} AS adr_prior, "
+    + f"{_slice_mean('revpar', 'current')} AS revpar_current, {_slice_mean('revpar', 'prior')} AS revpar_prior "
+    + f"FROM ({_sliced(sql_parts.daily_kpis_select())}) GROUP BY property_id, period)"
+)
+
+DISTINCT_VALUES_SQL = (
+    "SELECT column_name, value, count(*) OVER (PARTITION BY column_name)::BIGINT AS n_distinct FROM ("
+    "SELECT DISTINCT 'segment' AS column_name, segment AS value FROM rate_edits WHERE segment IS NOT NULL "
+    "UNION ALL SELECT DISTINCT 'rate_codes', rate_codes FROM rate_edits WHERE rate_codes IS NOT NULL)"
+)
+
+STAGE_SUMMARY_SQL = (
+    "WITH b AS (SELECT property_id, count(*)::BIGINT AS booking_rows, min(arrival_date) AS first_arrival, "
+    "max(arrival_date) AS last_arrival, avg(is_cancelled::INTEGER::DOUBLE) AS cancel_rate "
+    f"FROM ({sql_parts.clean_bookings_select()}) GROUP BY property_id), "
+    "r AS (SELECT property_id, min(rate_change) AS min_rate_change, max(rate_change) AS max_rate_change "
+    f"FROM ({sql_parts.clean_rate_changes_select()}) GROUP BY property_id), "
+    f"c AS (SELECT property_id, {sql_parts.exact_mean('mpi')} AS mean_mpi, {sql_parts.exact_mean('rgi')} AS mean_rgi "
+    f"FROM ({sql_parts.compset_metrics(sql_parts.compset_days_select())}) GROUP BY property_id) "
+    "SELECT b.property_id, booking_rows, first_arrival, last_arrival, cancel_rate, min_rate_change, max_rate_change, "
+    "mean_mpi, mean_rgi FROM b LEFT JOIN r ON b.property_id = r.property_id LEFT JOIN c ON b.property_id = c.property_id"
+)
+
+
+def _numeric_profile_sql() -> str:
+    from roomcast.sources.schemas import SCHEMAS
+
+    parts = []
+    for table in PROFILED_TABLES:
+        for field in SCHEMAS[table].fields:
+            kind = field.dataType.simpleString()
+            if kind not in ("int", "bigint", "double"):
+                continue
+            v = sql_parts.nan_null(field.name) if kind == "double" else field.name
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, min({v})::DOUBLE AS min_value, "
+                f"max({v})::DOUBLE AS max_value, avg({v})::DOUBLE AS mean_value FROM {table} HAVING count({v}) > 0"
+            )
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_NUMERIC_SQL = _numeric_profile_sql()
