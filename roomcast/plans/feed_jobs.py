@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomcast.operators import calendars, events
+from roomcast.operators.calendars import WMO_LABELS
 from roomcast.operators.temporal import strict_point_distances
 from roomcast.plans.daily_jobs import STUDY_END, STUDY_START, observed_days
 from roomcast.plans.stages import write_stage
@@ -193,3 +194,77 @@ TICKET_LISTINGS_SQL = (
     "COALESCE(json_extract_string(body, '$._embedded.events[' || i || '].classifications[0].segment.name'), '') AS segment "
     "FROM e WHERE json_extract_string(body, '$._embedded.events[' || i || '].dates.start.localDate') IS NOT NULL"
 )
+
+RESOLVE_VENUES_SQL = (
+    "WITH w AS (SELECT DISTINCT market_id, unnest(concert_venues) AS venue_name FROM markets), "
+    "r AS (SELECT payload_id, market_id, json_extract_string(body, '$.query') AS query, body, "
+    "unnest(range(json_array_length(json_extract(body, '$._embedded.venues'))::BIGINT)) AS i "
+    "FROM feed_payloads WHERE feed = 'venues'), "
+    "h AS (SELECT w.market_id, w.venue_name, json_extract_string(r.body, '$._embedded.venues[' || r.i || '].id') AS venue_id, "
+    "row_number() OVER (PARTITION BY w.market_id, w.venue_name ORDER BY r.payload_id, r.i) AS rn "
+    "FROM r JOIN w ON r.market_id = w.market_id AND r.query = w.venue_name "
+    "WHERE contains(lower(json_extract_string(r.body, '$._embedded.venues[' || r.i || '].name')), lower(w.venue_name))) "
+    "SELECT market_id, venue_name, venue_id FROM h WHERE rn = 1"
+)
+
+CLASSIFY_CONCERTS_SQL = (
+    f"WITH l AS ({TICKET_LISTINGS_SQL}), v AS ({RESOLVE_VENUES_SQL}), "
+    "loc AS (SELECT DISTINCT market_id, unnest(local_music_venues) AS venue_query FROM markets), "
+    "m AS (SELECT l.market_id, l.venue_query, l.event_date FROM l "
+    "WHERE l.segment = 'Music' AND l.event_date IS NOT NULL "
+    "AND EXISTS (SELECT 1 FROM v WHERE v.market_id = l.market_id AND v.venue_name = l.venue_query)) "
+    "SELECT DISTINCT market_id, 'major_concert' AS kind, event_date FROM m "
+    "UNION SELECT DISTINCT m.market_id, 'local_music' AS kind, m.event_date FROM m "
+    "JOIN loc ON loc.market_id = m.market_id AND loc.venue_query = m.venue_query"
+)
+
+_EVENT_FLAG_SIGNALS = {
+    "is_baseball_home_game": "baseball",
+    "is_hockey_home_game": "hockey",
+    "is_basketball_home_game": "basketball",
+    "is_tennis_event": "tennis",
+    "is_major_concert": "major_concert",
+    "is_local_music_event": "local_music",
+}
+
+# The distance to the next event day is stated as a correlated minimum over all
+# later event days rather than as a bounded window.
+EVENT_CALENDAR_SQL = (
+    f"WITH s AS (SELECT market_id, game_date AS d, 'baseball' AS sig FROM ({BASEBALL_HOME_DATES_SQL}) "
+    f"UNION ALL SELECT market_id, game_date, 'hockey' FROM ({HOCKEY_HOME_DATES_SQL}) "
+    f"UNION ALL SELECT market_id, game_date, 'basketball' FROM ({BASKETBALL_HOME_DATES_SQL}) "
+    "UNION ALL SELECT DISTINCT market_id, try_strptime(t, '%Y-%m-%d')::DATE, 'tennis' "
+    "FROM (SELECT market_id, unnest(tennis_dates) AS t FROM markets) WHERE try_strptime(t, '%Y-%m-%d') IS NOT NULL "
+    f"UNION ALL SELECT market_id, event_date, kind FROM ({CLASSIFY_CONCERTS_SQL})), "
+    "p AS (SELECT market_id, d, "
+    + ", ".join(f"bool_or(sig = '{s}') AS {f}" for f, s in _EVENT_FLAG_SIGNALS.items())
+    + ", count(*) AS n FROM s GROUP BY market_id, d), "
+    "sp AS (SELECT market_id, unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS business_date "
+    "FROM markets), "
+    "dl AS (SELECT sp.market_id, sp.business_date, "
+    + ", ".join(f"coalesce(p.{f}, FALSE) AS {f}" for f in _EVENT_FLAG_SIGNALS)
+    + ", coalesce(p.n, 0)::INTEGER AS event_count FROM sp LEFT JOIN p ON p.market_id = sp.market_id AND p.d = sp.business_date), "
+    "fl AS (SELECT *, (is_baseball_home_game OR is_hockey_home_game OR is_basketball_home_game) AS is_major_sports_event, "
+    "(" + " OR ".join(_EVENT_FLAG_SIGNALS) + ") AS is_major_event_day FROM dl) "
+    "SELECT market_id, business_date, " + ", ".join(_EVENT_FLAG_SIGNALS) + ", is_major_sports_event, is_major_event_day, event_count, "
+    "least(coalesce((SELECT min(e.business_date) FROM fl e WHERE e.market_id = fl.market_id AND e.is_major_event_day "
+    "AND e.business_date >= fl.business_date) - fl.business_date, 14), 14)::INTEGER AS days_to_next_event FROM fl"
+)
+
+EVENT_ROLLUPS_SQL = (
+    f"SELECT market_id, business_date, event_count, is_major_sports_event, is_major_event_day FROM ({EVENT_CALENDAR_SQL})"
+)
+
+EVENT_PROXIMITY_SQL = f"SELECT market_id, business_date, days_to_next_event FROM ({EVENT_CALENDAR_SQL})"
+
+
+def _weather_label_case() -> str:
+    whens = " ".join(f"WHEN {code} THEN '{label}'" for code, label in WMO_LABELS.items())
+    return f"CASE weathercode {whens} ELSE 'Unknown' END"
+
+
+WEATHER_DAILY_SQL = (
+    f"SELECT *, {_weather_label_case()} AS weather_description, "
+    "coalesce(precipitation_in > 0, FALSE) AS had_precipitation, coalesce(snowfall_in > 0, FALSE) AS had_snow "
+    f"FROM ({WEATHER_FEED_SQL})"
+)
