@@ -7,6 +7,8 @@ session names none, the plan simply stays lazy and is recomputed on failure.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,12 +30,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder when one is configured.
 
-    The result reads back from shared storage, so a lost executor costs a re-read
-    rather than a recomputation of every upstream join and window.
+    The rows are written as a Parquet table in a fresh folder below the shared
+    checkpoint folder and read back, so a lost executor costs a re-read rather than
+    a recomputation of every upstream join and window, and later jobs read only the
+    columns they use.  Without a configured folder the plan stays lazy.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = "/".join([base.rstrip("/"), "roomcast-cuts", uuid.uuid4().hex])
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str | None:
