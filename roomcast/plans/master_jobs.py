@@ -255,3 +255,33 @@ TEMPORAL_SPLIT_SQL = (
     "room_revenue AS target_revenue, occupancy_rate AS target_occupancy, adr AS target_adr "
     f"FROM ({sql_parts.daily_kpis_select()})"
 )
+
+_COMPSET_SERIES = ("comp_occ", "comp_adr", "comp_revpar", "mpi", "ari", "rgi", "adr_gap_vs_comp")
+
+
+def _compset_trailing(n: int) -> str:
+    return f"(PARTITION BY property_id ORDER BY business_date ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+
+COMPSET_LAG_FEATURES_SQL = (
+    f"WITH k AS ({sql_parts.daily_kpis_select()}), c AS ({sql_parts.clean_compset_select(STUDY_START)}), "
+    "g AS (SELECT k.property_id, k.business_date, c.comp_occ, c.comp_adr, c.comp_revpar, c.mpi, c.ari, c.rgi, "
+    "round_even(k.adr - c.comp_adr, 2) AS adr_gap_vs_comp FROM k LEFT JOIN c "
+    "ON c.property_id = k.property_id AND c.business_date = k.business_date), "
+    "s AS (SELECT *, "
+    + ", ".join(
+        f"{sql_parts.scaled_sum(x, _compset_trailing(n))} AS s_{x}_{n}, COUNT({x}) OVER {_compset_trailing(n)} AS n_{x}_{n}"
+        for x in _COMPSET_SERIES
+        for n in (7, 28)
+    )
+    + " FROM g) SELECT property_id, business_date, adr_gap_vs_comp, "
+    + ", ".join(
+        [
+            f"round_even(lag({x}, {n}) OVER (PARTITION BY property_id ORDER BY business_date), 4) AS {x}_lag_{n}d"
+            for x in _COMPSET_SERIES
+            for n in (7, 28)
+        ]
+        + [f"{sql_parts.half_even_mean(f's_{x}_{n}', f'n_{x}_{n}', 4)} AS {x}_roll_{n}d" for x in _COMPSET_SERIES for n in (7, 28)]
+    )
+    + " FROM s"
+)
