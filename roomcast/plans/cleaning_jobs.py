@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomcast.operators import cleaning, compset, surveys
-from roomcast.operators.bookings import booking_pace, confirmed_bookings, rooms_on_books
+from roomcast.operators import cleaning, compset, segments, surveys
+from roomcast.operators.bookings import CURVE_DAYS_BEFORE, booking_pace, confirmed_bookings, pickup_curve, rooms_on_books
 from roomcast.plans.daily_jobs import STUDY_END, STUDY_START
 from roomcast.plans import sql_parts
 from roomcast.plans.stages import write_stage
@@ -60,6 +60,17 @@ def run_booking_pace(spark: SparkSession, root: str) -> DataFrame:
     return booking_pace(run_confirmed_bookings(spark, root))
 
 
+def run_occupancy_pickup_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Reservations and room nights on the books by days before arrival, per property and arrival day."""
+    clean = cleaning.clean_bookings(read_table(spark, root, "bookings"))
+    return pickup_curve(clean, STUDY_START, STUDY_END)
+
+
+def run_segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly room nights, revenue, ADR and shares per booking source and market segment."""
+    return segments.segment_mix(read_table(spark, root, "segment_stats"))
+
+
 def run_rooms_on_books(spark: SparkSession, root: str) -> DataFrame:
     """Stay-night rows on the books and their mean rate per property and night."""
     return rooms_on_books(read_table(spark, root, "stay_nights"))
@@ -221,3 +232,34 @@ CLEAN_COMPSET_SQL = (
     + sql_parts.clean_compset_select(STUDY_START)
     + ")"
 )
+
+# The curve is stated per threshold with a plain aggregate over the confirmed rows.
+OCCUPANCY_PICKUP_CURVE_SQL = (
+    "WITH c AS (SELECT property_id, arrival_date, "
+    "floor(date_diff('second', created_date, arrival_date::TIMESTAMP) / 86400.0) AS lead_days, "
+    "greatest(date_diff('day', arrival_date, departure_date), 0) AS nights "
+    f"FROM ({CLEAN_BOOKINGS_SQL}) WHERE NOT is_cancelled AND created_date IS NOT NULL "
+    f"AND arrival_date IS NOT NULL AND arrival_date BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}'), "
+    "f AS (SELECT property_id, arrival_date, count(*)::BIGINT AS final_reservations, "
+    "coalesce(sum(nights), 0)::BIGINT AS final_room_nights FROM c GROUP BY ALL), "
+    "t AS (SELECT unnest([" + ", ".join(str(d) for d in CURVE_DAYS_BEFORE) + "]) AS days_before), "
+    "p AS (SELECT f.*, t.days_before::INTEGER AS days_before FROM f, t), "
+    "n AS (SELECT p.property_id, p.arrival_date, p.days_before, count(c.lead_days)::BIGINT AS reservations, "
+    "coalesce(sum(c.nights), 0)::BIGINT AS room_nights, any_value(p.final_reservations) AS final_reservations, "
+    "any_value(p.final_room_nights) AS final_room_nights FROM p LEFT JOIN c ON c.property_id = p.property_id "
+    "AND c.arrival_date = p.arrival_date AND c.lead_days >= p.days_before GROUP BY ALL) "
+    "SELECT property_id, arrival_date, days_before, reservations, room_nights, final_reservations, final_room_nights, "
+    "round_even(room_nights / nullif(final_room_nights, 0), 4) AS share_of_final_nights FROM n"
+)
+
+SEGMENT_MIX_SQL = (
+    "WITH m AS (SELECT property_id, date_trunc('month', business_date)::DATE AS month, dimension, "
+    f"{sql_parts.trimmed('code_description')} AS code, coalesce(sum(room_nights), 0)::BIGINT AS room_nights, "
+    f"coalesce({sql_parts.exact_sum(sql_parts.nan_null('room_revenue'))}, 0) AS room_revenue "
+    "FROM segment_stats WHERE business_date IS NOT NULL GROUP BY ALL) "
+    "SELECT property_id, month, dimension, code, room_nights, round_even(room_revenue, 2) AS room_revenue, "
+    "round_even(room_revenue / nullif(room_nights, 0), 2) AS adr, "
+    "round_even(room_nights / nullif(sum(room_nights) OVER w, 0), 4) AS nights_share, "
+    "round_even(room_revenue / nullif(sum(room_revenue) OVER w, 0), 4) AS revenue_share "
+    "FROM m WINDOW w AS (PARTITION BY property_id, month, dimension)"
+)
