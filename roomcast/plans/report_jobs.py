@@ -217,3 +217,22 @@ def _numeric_profile_sql() -> str:
 
 
 PROFILE_NUMERIC_SQL = _numeric_profile_sql()
+
+
+def _null_profile_sql() -> str:
+    from roomcast.sources.schemas import SCHEMAS
+
+    parts = []
+    for table in PROFILED_TABLES:
+        for field in SCHEMAS[table].fields:
+            kind = field.dataType.simpleString()
+            missing = f"{field.name} IS NULL" + (f" OR isnan({field.name})" if kind in ("double", "float") else "")
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, '{kind}' AS data_type, "
+                f"count(*)::BIGINT AS row_count, count_if({missing})::BIGINT AS null_count, "
+                f"CASE WHEN count(*) = 0 THEN 0.0 ELSE count_if({missing}) / count(*) * 100.0 END AS null_pct FROM {table}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_NULLS_SQL = _null_profile_sql()
