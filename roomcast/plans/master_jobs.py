@@ -171,8 +171,9 @@ def model_ready_table(spark: SparkSession, root: str) -> DataFrame:
     """The feature table, checkpointed when the session has a shared checkpoint folder."""
     payloads = read_table(spark, root, "feed_payloads")
     # The master feeds both the holiday distances (its distinct days) and the row
-    # itself; materialising it once keeps its joins from running twice.
-    master = cut_lineage(daily_master_table(spark, root))
+    # itself.  It is not materialised: for the distinct days the optimizer drops
+    # every enrichment join and reads only the key columns of the room-type facts.
+    master = daily_master_table(spark, root)
     holidays = calendars.holiday_calendar(spark, payloads, STUDY_START, STUDY_END)
     bookings = cleaning.clean_bookings(read_table(spark, root, "bookings"))
     stays = read_table(spark, root, "stay_nights")
