@@ -18,7 +18,8 @@ def write_table(
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("nullValue", "")
+        # Standard CSV: quotes inside a field are doubled, not backslash-escaped.
+        writer = writer.option("header", True).option("nullValue", "").option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -29,5 +30,5 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Read back a table written by :func:`write_table`."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", True)
+        reader = reader.option("header", True).option("inferSchema", True).option("escape", '"').option("multiLine", True)
     return reader.load(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.functions.text import normalized_names
 from roomcast.sources.schemas import SCHEMAS
 
 
@@ -45,3 +46,32 @@ class Tables:
 
     def ordered(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name, input_order=True)
+
+
+def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read headered CSV exports of landed table ``name`` under its declared schema.
+
+    Headers are normalised to snake case (``" Print Rate (Y/N) "`` becomes
+    ``print_rate_y_n``; two headers that collapse to one name fail the read).  Every
+    declared column is cast from text with ``try_cast``, so a malformed value becomes
+    null instead of failing the job, and a declared column the export lacks comes out
+    null.  Quoted fields may hold commas, quotes and line breaks (free-text notes), so
+    a file is read whole by one task; exports arrive as many files (one per period).
+    """
+    declared = SCHEMAS[name]
+    nested = [f.name for f in declared.fields if f.dataType.typeName() in ("array", "map", "struct")]
+    if nested:
+        raise ValueError(f"{name} has nested columns {nested}; CSV exports hold flat tables only")
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .csv(path)
+    )
+    raw = raw.toDF(*normalized_names(raw.columns))
+    cols = [
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in declared.fields
+    ]
+    return raw.select(*cols)
