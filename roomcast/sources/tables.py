@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,28 +50,39 @@ class Tables:
         return read_table(self.spark, self.root, name, input_order=True)
 
 
-def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def union_extracts(frames: list[DataFrame]) -> DataFrame:
+    """Union extracts by column name; a column missing from an extract becomes null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_export_csv(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
     """Read headered CSV exports of landed table ``name`` under its declared schema.
 
-    Headers are normalised to snake case (``" Print Rate (Y/N) "`` becomes
-    ``print_rate_y_n``; two headers that collapse to one name fail the read).  Every
-    declared column is cast from text with ``try_cast``, so a malformed value becomes
-    null instead of failing the job, and a declared column the export lacks comes out
-    null.  Quoted fields may hold commas, quotes and line breaks (free-text notes), so
-    a file is read whole by one task; exports arrive as many files (one per period).
+    ``paths`` names one extract or several (for example one per year).  Each extract
+    is read on its own and the extracts are unioned by column name, because Spark's
+    CSV reader lines columns up by position and yearly exports may order or omit
+    columns differently.  Headers are normalised to snake case (``" Print Rate (Y/N) "``
+    becomes ``print_rate_y_n``; two headers that collapse to one name fail the read).
+    Every declared column is cast from text with ``try_cast``, so a malformed value
+    becomes null instead of failing the job, and a declared column no extract has
+    comes out null.  Quoted fields may hold commas, quotes and line breaks (free-text
+    notes), so a file is read whole by one task; exports arrive as many files.
     """
     declared = SCHEMAS[name]
     nested = [f.name for f in declared.fields if f.dataType.typeName() in ("array", "map", "struct")]
     if nested:
         raise ValueError(f"{name} has nested columns {nested}; CSV exports hold flat tables only")
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    raw = raw.toDF(*normalized_names(raw.columns))
+    frames = []
+    for path in [paths] if isinstance(paths, str) else list(paths):
+        raw = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("inferSchema", False)
+            .csv(path)
+        )
+        frames.append(raw.toDF(*normalized_names(raw.columns)))
+    raw = union_extracts(frames)
     cols = [
         (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in declared.fields

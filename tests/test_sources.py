@@ -48,3 +48,24 @@ def test_colliding_headers_fail(spark, tmp_path):
     path.write_text("Room Type,room_type\nA,B\n")
     with pytest.raises(ValueError, match="room_type"):
         read_export_csv(spark, str(path), "room_type_stats")
+
+
+def test_extracts_are_unioned_by_name(spark, tmp_path):
+    first = tmp_path / "stays_2024.csv"
+    first.write_text(
+        "Property ID,Confirmation Number,Stay Date,Rate,Room Type,Rate Code Description,Market Code Description,"
+        "Source Code Description,Extract File,Row Number\n"
+        "7001,C1,2024-01-01,9999,KING,BAR ,Retail,Web,stays_2024.csv,1\n"
+    )
+    # The later extract orders its columns differently and has no source code column.
+    second = tmp_path / "stays_2025.csv"
+    second.write_text(
+        "Row Number,Extract File,Room Type,Rate,Stay Date,Confirmation Number,Property ID,Rate Code Description,"
+        "Market Code Description\n"
+        "1,stays_2025.csv,QUEEN,110.5,2025-01-01,C2,7002,GOV,Group\n"
+    )
+    back = {r.confirmation_number: r for r in read_export_csv(spark, [str(first), str(second)], "stay_nights").collect()}
+    assert back["C1"].rate == 9999.0 and back["C1"].source_code_description == "Web"
+    assert back["C1"].rate_code_description == "BAR "
+    assert back["C2"].property_id == 7002 and back["C2"].stay_date == dt.date(2025, 1, 1)
+    assert back["C2"].rate == 110.5 and back["C2"].source_code_description is None
