@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomcast.operators import calendars, events
 from roomcast.operators.calendars import WMO_LABELS
 from roomcast.operators.temporal import strict_point_distances
+from roomcast.plans import sql_parts
 from roomcast.plans.daily_jobs import STUDY_END, STUDY_START, observed_days
 from roomcast.plans.stages import write_stage
 from roomcast.sources import feeds
@@ -268,3 +269,56 @@ WEATHER_DAILY_SQL = (
     "coalesce(precipitation_in > 0, FALSE) AS had_precipitation, coalesce(snowfall_in > 0, FALSE) AS had_snow "
     f"FROM ({WEATHER_FEED_SQL})"
 )
+
+# CSV fields are matched (not split), so commas inside quotes stay in their field.
+_CSV_FIELDS = (
+    "list_transform(regexp_extract_all({line}, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "lambda x: replace(regexp_replace(x, '^\\s*\"|\"\\s*$', '', 'g'), '\"\"', '\"'))"
+)
+
+
+def _csv_fields(line: str) -> str:
+    return _CSV_FIELDS.format(line=line)
+
+
+HOLIDAY_FEED_CSV_SQL = (
+    "WITH p AS (SELECT payload_id, string_split_regex(body, '\\r?\\n') AS lines FROM feed_payloads WHERE feed = 'holidays_csv'), "
+    f"h AS (SELECT payload_id, lines, {_csv_fields('lines[1]')} AS header FROM p), "
+    "x AS (SELECT payload_id, lines, "
+    "list_position(list_transform(header, lambda c: contains(lower(c), 'date')), true) AS di, "
+    "list_position(list_transform(header, lambda c: contains(lower(c), 'name') OR contains(lower(c), 'holiday')), true) AS ni "
+    "FROM h), "
+    "l AS (SELECT payload_id, di, ni, i, lines[i] AS line FROM (SELECT *, unnest(range(2, len(lines) + 1)) AS i FROM x) "
+    "WHERE di > 0 AND ni > 0), "
+    f"f AS (SELECT payload_id, i::INTEGER AS seq, {_csv_fields('line')} AS fields, di, ni FROM l) "
+    f"SELECT payload_id, seq, try_strptime({sql_parts.trimmed('fields[di]')}, '%Y-%m-%d')::DATE AS business_date, "
+    "fields[ni] AS holiday_name FROM f "
+    f"WHERE try_strptime({sql_parts.trimmed('fields[di]')}, '%Y-%m-%d')::DATE BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}'"
+)
+
+HOLIDAY_SOURCE_FALLBACK_SQL = (
+    f"WITH p AS ({HOLIDAY_FEED_CSV_SQL}), j AS ({HOLIDAY_FEED_JSON_SQL}) "
+    "SELECT 'primary' AS source, payload_id, seq, business_date, holiday_name FROM p "
+    "UNION ALL SELECT 'fallback', payload_id, pos::INTEGER, business_date, holiday_name FROM j "
+    f"WHERE business_date BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}' AND (SELECT count(*) FROM p) = 0"
+)
+
+HOLIDAY_CALENDAR_SQL = (
+    f"WITH c AS ({HOLIDAY_SOURCE_FALLBACK_SQL}), "
+    "f AS (SELECT business_date, holiday_name FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY business_date ORDER BY payload_id, seq) AS rn FROM c) WHERE rn = 1), "
+    f"d AS (SELECT unnest(generate_series(DATE '{STUDY_START}', DATE '{STUDY_END}', INTERVAL 1 DAY))::DATE AS business_date) "
+    "SELECT d.business_date, f.holiday_name, f.holiday_name IS NOT NULL AS is_holiday "
+    "FROM d LEFT JOIN f ON f.business_date = d.business_date"
+)
+
+# Distances are stated as correlated minima and maxima over all holidays.
+HOLIDAY_PROXIMITY_SQL = (
+    f"WITH h AS (SELECT business_date FROM ({HOLIDAY_CALENDAR_SQL}) WHERE is_holiday), "
+    "o AS (SELECT DISTINCT property_id, business_date FROM room_type_stats WHERE business_date IS NOT NULL) "
+    "SELECT property_id, business_date, "
+    "((SELECT min(h.business_date) FROM h WHERE h.business_date > o.business_date) - o.business_date)::INTEGER "
+    "AS days_to_next_holiday, "
+    "(o.business_date - (SELECT max(h.business_date) FROM h WHERE h.business_date < o.business_date))::INTEGER "
+    "AS days_from_last_holiday FROM o"
+)
