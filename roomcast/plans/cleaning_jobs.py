@@ -263,3 +263,42 @@ SEGMENT_MIX_SQL = (
     "round_even(room_revenue / nullif(sum(room_revenue) OVER w, 0), 4) AS revenue_share "
     "FROM m WINDOW w AS (PARTITION BY property_id, month, dimension)"
 )
+
+DROP_SECTION_HEADERS_SQL = (
+    f"SELECT report_id, row_pos, {sql_parts.trimmed('cells[1]')} AS first_cell, len(cells)::INTEGER AS cell_count "
+    f"FROM ({sql_parts.survey_kept_rows_select()})"
+)
+
+UNPIVOT_WEEKS_SQL = f"SELECT report_id, row_pos, week_label, metric, score FROM ({sql_parts.survey_long_select()})"
+
+PARSE_WEEK_LABEL_SQL = (
+    f"SELECT DISTINCT report_id, h AS week_label, {sql_parts.week_start('h', 'base_year', 'is_h2')} AS week_date "
+    f"FROM (SELECT report_id, base_year, is_h2, unnest(header) AS h FROM ({sql_parts.survey_body_rows_select()})) "
+    "WHERE starts_with(h, 'Week of')"
+)
+
+CLEAN_SURVEYS_SQL = sql_parts.clean_surveys_select()
+
+DEDUP_KEEP_FIRST_SQL = CLEAN_SURVEYS_SQL
+
+SELECT_METRICS_SQL = (
+    "SELECT property_id, week_date, CASE metric "
+    + " ".join(f"WHEN '{m}' THEN '{c}'" for m, c in surveys.KEPT_METRICS.items())
+    + f" END AS metric, score FROM ({CLEAN_SURVEYS_SQL}) WHERE metric IN ("
+    + ", ".join(f"'{m}'" for m in surveys.KEPT_METRICS)
+    + ")"
+)
+
+PIVOT_METRICS_SQL = (
+    "SELECT * FROM (SELECT property_id, week_date, "
+    + ", ".join(f"avg(CASE WHEN metric = '{c}' THEN score END) AS {c}" for c in surveys.SURVEY_COLUMNS)
+    + f" FROM ({SELECT_METRICS_SQL}) GROUP BY property_id, week_date) WHERE "
+    + " OR ".join(f"{c} IS NOT NULL" for c in surveys.SURVEY_COLUMNS)
+)
+
+METRIC_SUMMARY_SQL = (
+    "SELECT property_id, metric, avg(score) AS mean_score, count(score)::BIGINT AS scored_weeks "
+    f"FROM ({CLEAN_SURVEYS_SQL}) WHERE metric IN ("
+    + ", ".join(f"'{m}'" for m in surveys.KEPT_METRICS)
+    + ") GROUP BY property_id, metric"
+)

@@ -28,6 +28,7 @@ from roomcast.operators.pricing import asof_retail_rate
 from roomcast.operators.temporal import fill_forward_backward, strict_point_distances
 from roomcast.plans.daily_jobs import STUDY_END, STUDY_START
 from roomcast.plans import sql_parts
+from roomcast.plans.cleaning_jobs import PIVOT_METRICS_SQL
 from roomcast.plans.stages import write_stage
 from roomcast.sources.tables import read_table
 
@@ -286,3 +287,23 @@ COMPSET_LAG_FEATURES_SQL = (
     )
     + " FROM s"
 )
+
+# DuckDB's ASOF join states the as-of rule directly.
+ASOF_WEEKLY_SCORES_SQL = (
+    "SELECT d.property_id, d.business_date, "
+    + ", ".join(f"w.{c}" for c in surveys.SURVEY_COLUMNS)
+    + " FROM (SELECT DISTINCT property_id, business_date FROM room_type_stats WHERE business_date IS NOT NULL) d "
+    f"ASOF LEFT JOIN ({PIVOT_METRICS_SQL}) w ON d.property_id = w.property_id AND d.business_date >= w.week_date"
+)
+
+FILL_FORWARD_BACKWARD_SQL = (
+    "SELECT property_id, business_date, "
+    + ", ".join(
+        f"coalesce(last_value({c} IGNORE NULLS) OVER (PARTITION BY property_id ORDER BY business_date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+        f"first_value({c} IGNORE NULLS) OVER (PARTITION BY property_id ORDER BY business_date "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS {c}"
+        for c in surveys.SURVEY_COLUMNS
+    )
+    + f" FROM ({ASOF_WEEKLY_SCORES_SQL})"
+)

@@ -198,3 +198,74 @@ def half_even_mean(total: str, count: str, places: int) -> str:
     r = f"({num} - {q} * {den})"
     up = f"(CASE WHEN 2 * {r} > {den} OR (2 * {r} = {den} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
     return f"(CASE WHEN ({count}) > 0 THEN sign({total}) * ({q} + {up})::DOUBLE / {10 ** places} END)"
+
+
+# Guest-survey reports: cells of the report table, matched with regular expressions.
+
+def _cell_text(col: str) -> str:
+    out = f"regexp_replace({col}, '<[^>]*>', '', 'g')"
+    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''")):
+        out = f"replace({out}, '{entity}', '{char}')"
+    return f"replace({out}, '&amp;', '&')"
+
+
+def html_cells(row: str) -> str:
+    """Cell texts of one table row, a cell with ``colspan=n`` repeated n times."""
+    attrs = f"regexp_extract_all({row}, '(?is)<t[hd]\\b([^>]*)>(.*?)</t[hd]>', 1)"
+    texts = f"regexp_extract_all({row}, '(?is)<t[hd]\\b([^>]*)>(.*?)</t[hd]>', 2)"
+    span = "greatest(coalesce(TRY_CAST(nullif(regexp_extract(a[i], '(?i)colspan\\s*=\\s*\"?(\\d+)', 1), '') AS INTEGER), 1), 1)"
+    return (
+        f"(SELECT flatten(list_transform(range(1, len(a) + 1), lambda i: list_transform(range({span}), lambda k: {_cell_text('t[i]')}))) "
+        f"FROM (SELECT {attrs} AS a, {texts} AS t))"
+    )
+
+
+def survey_body_rows_select() -> str:
+    """One row per body row of each report: keys, header cells, 0-based position, cells."""
+    return (
+        "WITH r AS (SELECT report_id, property_id, base_year, is_h2, "
+        "regexp_extract_all(regexp_extract(html, '(?is)<table\\b[^>]*>(.*?)</table>', 1), '(?is)<tr\\b[^>]*>(.*?)</tr>', 1) AS rows "
+        "FROM survey_reports), "
+        "b AS (SELECT report_id, property_id, base_year, is_h2, rows[1] AS head_html, rows[k] AS row_html, (k - 2)::INTEGER AS row_pos "
+        "FROM (SELECT *, unnest(range(2, len(rows) + 1)) AS k FROM r)) "
+        f"SELECT report_id, property_id, base_year, is_h2, {html_cells('head_html')} AS header, row_pos, "
+        f"{html_cells('row_html')} AS cells FROM b"
+    )
+
+
+def survey_kept_rows_select() -> str:
+    """Body rows whose first two cells differ after trimming (two missing cells are equal)."""
+    return (
+        f"SELECT * FROM ({survey_body_rows_select()}) "
+        f"WHERE {trimmed('cells[1]')} IS DISTINCT FROM {trimmed('cells[2]')}"
+    )
+
+
+def week_start(label: str, base_year: str, is_h2: str) -> str:
+    """Date of a ``Week of M/ D`` label in a report of ``base_year`` and half."""
+    pattern = "'^Week of\\s*(\\d{1,2})\\s*/\\s*(\\d{1,2})\\s*$'"
+    m = f"TRY_CAST(regexp_extract({label}, {pattern}, 1) AS INTEGER)"
+    d = f"TRY_CAST(regexp_extract({label}, {pattern}, 2) AS INTEGER)"
+    y = f"({base_year} - CASE WHEN NOT {is_h2} AND {m} >= 7 THEN 1 ELSE 0 END)"
+    text = f"printf('%04d-%02d-%02d', {y}, {m}, {d})"
+    return f"(CASE WHEN regexp_full_match({label}, {pattern}) THEN try_strptime({text}, '%Y-%m-%d')::DATE END)"
+
+
+def survey_long_select() -> str:
+    """One row per kept body row and ``Week of`` column, with metric, score and column position."""
+    return (
+        "SELECT report_id, property_id, base_year, is_h2, row_pos, (j - 1)::INTEGER AS col_pos, header[j] AS week_label, "
+        f"{trimmed('cells[1]')} AS metric, {plain_number('cells[j]')} AS score "
+        f"FROM (SELECT *, unnest(range(1, len(header) + 1)) AS j FROM ({survey_kept_rows_select()})) "
+        "WHERE starts_with(header[j], 'Week of')"
+    )
+
+
+def clean_surveys_select() -> str:
+    """First score per property, week and metric by report, row and column."""
+    return (
+        "SELECT property_id, week_date, metric, score FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY property_id, week_date, metric ORDER BY report_id, row_pos, col_pos) AS rn FROM "
+        f"(SELECT *, {week_start('week_label', 'base_year', 'is_h2')} AS week_date FROM ({survey_long_select()})) "
+        "WHERE week_date IS NOT NULL) WHERE rn = 1"
+    )
