@@ -307,3 +307,59 @@ FILL_FORWARD_BACKWARD_SQL = (
     )
     + f" FROM ({ASOF_WEEKLY_SCORES_SQL})"
 )
+
+
+def _daily_master_sql() -> str:
+    from roomcast.plans import cleaning_jobs, daily_jobs, feed_jobs
+
+    kpis = (
+        "SELECT *, (total_physical_rooms - ooo_rooms)::BIGINT AS available_rooms, "
+        f"round_even({sql_parts.ratio('room_nights', 'total_physical_rooms - ooo_rooms')}, 4) AS occupancy_rate, "
+        f"round_even({sql_parts.ratio('room_revenue', 'room_nights')}, 2) AS adr, "
+        f"round_even({sql_parts.ratio('room_revenue', 'total_physical_rooms - ooo_rooms')}, 2) AS revpar "
+        f"FROM ({sql_parts.daily_rollup_select()})"
+    )
+    calendar = (
+        "(isodow(d.business_date) - 1)::INTEGER AS day_of_week, dayname(d.business_date) AS day_name, "
+        "month(d.business_date)::INTEGER AS month, monthname(d.business_date) AS month_name, "
+        "quarter(d.business_date)::INTEGER AS quarter, week(d.business_date)::INTEGER AS iso_week, "
+        "isodow(d.business_date) >= 6 AS is_weekend"
+    )
+    return (
+        f"WITH k AS ({kpis}), rr AS ({sql_parts.rate_by_instant_select()}), "
+        f"s AS ({cleaning_jobs.PIVOT_METRICS_SQL}), w AS ({feed_jobs.WEATHER_DAILY_SQL}), "
+        f"h AS ({feed_jobs.HOLIDAY_CALENDAR_SQL}), e AS ({feed_jobs.EVENT_CALENDAR_SQL}), "
+        f"c AS ({sql_parts.clean_compset_select(STUDY_START)}), "
+        "r AS (SELECT k.*, rr.retail_rate FROM k ASOF LEFT JOIN rr "
+        "ON k.property_id = rr.property_id AND k.business_date::TIMESTAMP >= rr.modified_date), "
+        "d AS (SELECT r.*, " + ", ".join(f"s.{c}" for c in surveys.SURVEY_COLUMNS) + " FROM r ASOF LEFT JOIN s "
+        "ON r.property_id = s.property_id AND r.business_date >= s.week_date), "
+        "m AS (SELECT d.*, p.market_id, " + calendar + " FROM d LEFT JOIN properties p ON p.property_id = d.property_id) "
+        "SELECT m.property_id, m.market_id, m.business_date, "
+        "total_physical_rooms, ooo_rooms, available_rooms, room_nights, occupancy_rate, room_revenue, food_revenue, "
+        "other_revenue, total_revenue, adr, revpar, cancelled_rooms, no_show_rooms, day_use_rooms, "
+        "deduct_individual_rooms, deduct_group_rooms, retail_rate, "
+        + ", ".join(surveys.SURVEY_COLUMNS) + ", "
+        + ", ".join(CALENDAR_COLUMNS) + ", "
+        + ", ".join(f"w.{c}" for c in WEATHER_COLUMNS)
+        + ", h.is_holiday, h.holiday_name, "
+        + ", ".join(f"e.{c}" for c in EVENT_COLUMNS) + ", "
+        + ", ".join(f"c.{c}" for c in COMPSET_COLUMNS)
+        + " FROM m LEFT JOIN w ON w.market_id = m.market_id AND w.business_date = m.business_date "
+        "LEFT JOIN h ON h.business_date = m.business_date "
+        "LEFT JOIN e ON e.market_id = m.market_id AND e.business_date = m.business_date "
+        "LEFT JOIN c ON c.property_id = m.property_id AND c.business_date = m.business_date"
+    )
+
+
+DAILY_MASTER_SQL = _daily_master_sql()
+
+COVERAGE_REPORT_SQL = (
+    f"WITH m AS ({DAILY_MASTER_SQL}), l AS (SELECT property_id, business_date, "
+    "lag(occupancy_rate, 364) OVER (PARTITION BY property_id ORDER BY business_date) AS occ_lag_364d FROM m) "
+    "SELECT m.property_id, count(*)::BIGINT AS days, count(retail_rate)::BIGINT AS days_with_rate, "
+    "count(survey_overall_satisfaction)::BIGINT AS days_with_survey, count(temp_mean_f)::BIGINT AS days_with_weather, "
+    "count(mpi)::BIGINT AS days_with_compset, count_if(is_holiday)::BIGINT AS holiday_days, "
+    "count_if(l.occ_lag_364d IS NULL)::BIGINT AS null_occ_lag_364d "
+    "FROM m JOIN l ON l.property_id = m.property_id AND l.business_date = m.business_date GROUP BY m.property_id"
+)
