@@ -363,3 +363,50 @@ COVERAGE_REPORT_SQL = (
     "count_if(l.occ_lag_364d IS NULL)::BIGINT AS null_occ_lag_364d "
     "FROM m JOIN l ON l.property_id = m.property_id AND l.business_date = m.business_date GROUP BY m.property_id"
 )
+
+
+def _model_ready_sql() -> str:
+    from roomcast.operators.bookings import PACE_LEAD_TIMES
+    from roomcast.operators.history import COMPSET_LAGS, COMPSET_SERIES, COMPSET_WINDOWS, OWN_LAGS, OWN_SERIES, OWN_WINDOWS
+    from roomcast.plans import cleaning_jobs, feed_jobs
+
+    series = "(PARTITION BY property_id ORDER BY business_date)"
+
+    def trailing(n: int) -> str:
+        return f"(PARTITION BY property_id ORDER BY business_date ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+    def history(columns: dict[str, str], lags, windows) -> list[str]:
+        out = []
+        for alias, src in columns.items():
+            out += [f"round_even(lag({src}, {n}) OVER {series}, 4) AS {alias}_lag_{n}d" for n in lags]
+            out += [
+                f"{sql_parts.half_even_mean(sql_parts.scaled_sum(src, trailing(n)), f'count({src}) OVER {trailing(n)}', 4)} "
+                f"AS {alias}_roll_{n}d"
+                for n in windows
+            ]
+        return out
+
+    pickups = ", ".join(f"coalesce(pc.pickup_{n}d, 0)::BIGINT AS pickup_{n}d" for n in PACE_LEAD_TIMES)
+    fills = ", ".join(
+        f"coalesce(last_value({c} IGNORE NULLS) OVER (PARTITION BY property_id ORDER BY business_date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+        f"first_value({c} IGNORE NULLS) OVER (PARTITION BY property_id ORDER BY business_date "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS {c}"
+        for c in surveys.SURVEY_COLUMNS
+    )
+    return (
+        f"WITH m AS ({DAILY_MASTER_SQL}), hp AS ({feed_jobs.HOLIDAY_PROXIMITY_SQL}), "
+        f"pc AS ({cleaning_jobs.BOOKING_PACE_SQL}), rb AS ({cleaning_jobs.ROOMS_ON_BOOKS_SQL}), "
+        "b AS (SELECT m.* EXCLUDE (day_name, month_name, holiday_name), hp.days_to_next_holiday, hp.days_from_last_holiday, "
+        f"{pickups}, rb.total_rooms_on_books, rb.avg_booked_rate, round_even(m.adr - m.comp_adr, 2) AS adr_gap_vs_comp "
+        "FROM m LEFT JOIN hp ON hp.property_id = m.property_id AND hp.business_date = m.business_date "
+        "LEFT JOIN pc ON pc.property_id = m.property_id AND pc.arrival_date = m.business_date "
+        "LEFT JOIN rb ON rb.property_id = m.property_id AND rb.stay_date = m.business_date) "
+        f"SELECT * REPLACE ({fills}), "
+        + ", ".join(history(OWN_SERIES, OWN_LAGS, OWN_WINDOWS) + history(COMPSET_SERIES, COMPSET_LAGS, COMPSET_WINDOWS))
+        + ", " + ", ".join(f"{src} AS target_{t}" for t, src in TARGETS.items())
+        + f", CASE WHEN business_date < DATE '{TRAIN_CUTOFF}' THEN 'train' ELSE 'test' END AS split FROM b"
+    )
+
+
+MODEL_READY_SQL = _model_ready_sql()
