@@ -236,3 +236,33 @@ def _null_profile_sql() -> str:
 
 
 PROFILE_NULLS_SQL = _null_profile_sql()
+
+
+def _date_profile_sql() -> str:
+    from roomcast.operators.profiling import DATE_NAME_HINTS
+    from roomcast.sources.schemas import SCHEMAS
+
+    parts = []
+    for table in PROFILED_TABLES:
+        for field in SCHEMAS[table].fields:
+            kind = field.dataType.simpleString()
+            if kind not in ("date", "timestamp", "timestamp_ntz", "string"):
+                continue
+            if not any(h in field.name.lower() for h in DATE_NAME_HINTS):
+                continue
+            if kind == "string":
+                t = sql_parts.trimmed(field.name)
+                v = (
+                    f"coalesce(try_strptime({t}, '%Y-%m-%d %H:%M:%S.%f'), try_strptime({t}, '%Y-%m-%d %H:%M:%S'), "
+                    f"try_strptime({t}, '%Y-%m-%d'), try_strptime({t}, '%m/%d/%Y'), try_strptime({t}, '%d-%b-%Y'))"
+                )
+            else:
+                v = f"{field.name}::TIMESTAMP"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, min({v}) AS first_date, "
+                f"max({v}) AS last_date, count({v})::BIGINT AS parsed_count FROM {table}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_DATES_SQL = _date_profile_sql()
