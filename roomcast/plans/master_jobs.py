@@ -168,8 +168,8 @@ def build_model_ready(
     return add_targets_and_split(df)
 
 
-def model_ready_table(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table, checkpointed when the session has a shared checkpoint folder."""
+def model_ready_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as a lazy plan over the landed tables of ``root``."""
     payloads = read_table(spark, root, "feed_payloads")
     # The master feeds both the holiday distances (its distinct days) and the row
     # itself.  It is not materialised: for the distinct days the optimizer drops
@@ -178,7 +178,12 @@ def model_ready_table(spark: SparkSession, root: str) -> DataFrame:
     holidays = calendars.holiday_calendar(spark, payloads, STUDY_START, STUDY_END)
     bookings = cleaning.clean_bookings(read_table(spark, root, "bookings"))
     stays = read_table(spark, root, "stay_nights")
-    return cut_lineage(build_model_ready(master, holidays, bookings, stays))
+    return build_model_ready(master, holidays, bookings, stays)
+
+
+def model_ready_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table, materialised in the shared checkpoint folder when there is one."""
+    return cut_lineage(model_ready_plan(spark, root))
 
 
 def lag_null_counts(features: DataFrame) -> DataFrame:
@@ -191,7 +196,8 @@ def lag_null_counts(features: DataFrame) -> DataFrame:
 
 def run_model_ready(spark: SparkSession, root: str) -> DataFrame:
     """Build, write and return the feature table; lag null counts are written beside it."""
-    features = write_stage(spark, root, "model_ready", model_ready_table(spark, root))
+    # Writing the stage table and reading it back also cuts the lineage.
+    features = write_stage(spark, root, "model_ready", model_ready_plan(spark, root))
     write_stage(spark, root, "model_ready_lag_nulls", lag_null_counts(features))
     return features
 
