@@ -1,4 +1,4 @@
-"""Fragments of DuckDB SQL shared by the reference queries of the jobs.
+"""Fragments of DuckDB SQL shared by the statements that state what the jobs return.
 
 Each job module states what some of its jobs return as plain SQL over views
 named like the landed tables; these helpers spell the parsing rules once.
