@@ -59,27 +59,30 @@ def asof_join(
     by, value_cols = list(by), list(value_cols)
     left_cols = left.columns
     right_struct = F.struct(*[F.col(c) for c in value_cols])
-    left_struct = F.struct(*[F.col(c) for c in left_cols])
+    left_struct = F.struct(*[F.col(c) for c in left_cols if c not in by])
     # At equal times the right row sorts first for an inclusive backward match and
     # for a strict forward match; otherwise the left row sorts first.
     right_first = inclusive == (direction == "backward")
     right_side, left_side = (0, 1) if right_first else (1, 0)
 
+    # The key columns keep their names on both sides, so the window's partitioning by
+    # them survives into the output and a later window on the same keys needs no
+    # second shuffle.
     l = left.select(
-        *[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)],
+        *[F.col(c) for c in by],
         F.col(left_on).alias(_T),
         F.lit(left_side).alias(_SIDE),
         left_struct.alias(_LEFT),
         F.lit(None).cast(right.select(right_struct.alias("s")).schema["s"].dataType).alias(_RIGHT),
     )
     r = right.select(
-        *[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)],
+        *[F.col(c) for c in by],
         F.col(right_on).alias(_T),
         F.lit(right_side).alias(_SIDE),
         F.lit(None).cast(left.select(left_struct.alias("s")).schema["s"].dataType).alias(_LEFT),
         right_struct.alias(_RIGHT),
     )
-    w = Window.partitionBy(*[f"_by_{i}" for i in range(len(by))]).orderBy(_T, _SIDE)
+    w = Window.partitionBy(*by).orderBy(_T, _SIDE)
     if direction == "backward":
         match = F.last(_RIGHT, ignorenulls=True).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,7 +93,7 @@ def asof_join(
         )
     out = l.unionByName(r).withColumn(_MATCH, match).filter(F.col(_SIDE) == left_side)
     return out.select(
-        *[F.col(f"{_LEFT}.{c}").alias(c) for c in left_cols],
+        *[F.col(c) if c in by else F.col(f"{_LEFT}.{c}").alias(c) for c in left_cols],
         *[F.col(f"{_MATCH}.{c}").alias(c) for c in value_cols if c not in left_cols],
     )
 
