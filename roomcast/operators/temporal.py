@@ -171,17 +171,24 @@ def strict_point_distances(
     and joined back to ``days``; a point day itself gets the distance to the
     next and from the previous point, never 0.  Null when no such point exists.
     """
-    distinct_days = days.select(F.col(date_col).alias("_d")).distinct()
-    point_days = points.select(F.col(point_col).alias("_p")).filter(F.col("_p").isNotNull()).distinct()
-    left = distinct_days.withColumn("_k", F.lit(0))
-    right = point_days.withColumn("_k", F.lit(0)).withColumn("_pd", F.col("_p"))
-    nxt = asof_join(left, right, ["_k"], "_d", "_p", ["_pd"], inclusive=False, direction="forward")
-    nxt = nxt.withColumnRenamed("_pd", "_next")
-    both = asof_join(nxt, right, ["_k"], "_d", "_p", ["_pd"], inclusive=False, direction="backward")
-    dist = both.select(
+    distinct_days = days.select(F.col(date_col).alias("_d")).distinct().withColumn("_point", F.lit(False))
+    point_days = (
+        points.select(F.col(point_col).alias("_d")).filter(F.col("_d").isNotNull()).distinct().withColumn("_point", F.lit(True))
+    )
+    # One window over the pooled days, ordered by day number: range frames that stop
+    # one day short give the strictly earlier and strictly later points in one sort.
+    w = Window.partitionBy(F.lit(0)).orderBy(F.unix_date("_d"))
+    point = F.when(F.col("_point"), F.col("_d"))
+    pooled = distinct_days.unionByName(point_days).select(
+        "_d",
+        "_point",
+        F.min(point).over(w.rangeBetween(1, Window.unboundedFollowing)).alias("_next"),
+        F.max(point).over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev"),
+    )
+    dist = pooled.filter(~F.col("_point")).select(
         F.col("_d").alias(date_col),
         F.datediff("_next", "_d").cast("int").alias(next_name),
-        F.datediff("_d", "_pd").cast("int").alias(last_name),
+        F.datediff("_d", "_prev").cast("int").alias(last_name),
     )
     return days.join(F.broadcast(dist), date_col, "left")
 
