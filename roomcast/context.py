@@ -1,51 +1,67 @@
-"""Session-level helpers: where reliable intermediate data goes.
+"""Session-level helpers: where intermediate tables go.
 
-Jobs cut long lineages by checkpointing into the shared folder that the cluster
-names in ``spark.checkpoint.dir``.  The library never invents such a folder: when the
-session names none, the plan simply stays lazy and is recomputed on failure.
+Every written intermediate lives in the shared folder that the cluster names in
+``spark.checkpoint.dir``, so that it outlives the executor that wrote it.  Only a
+local session may leave that setting out; it then gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import atexit
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, registering it with the context if needed."""
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared folder for intermediate tables.
+
+    Raises ``ValueError`` when a cluster session names none: a machine-local folder
+    would scatter the table over the executors' disks.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    named = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        named = tempfile.mkdtemp(prefix="roomcast-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def fresh_path(spark: SparkSession, kind: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_dir(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote, in whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        remove_path(spark, path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder when one is configured.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    The rows are written as a Parquet table in a fresh folder below the shared
-    checkpoint folder and read back, so a lost executor costs a re-read rather than
-    a recomputation of every upstream join and window, and later jobs read only the
-    columns they use.  Without a configured folder the plan stays lazy.
+    A lost executor then costs a re-read rather than a replay of every upstream join,
+    and later steps read only the columns they use.  The table is removed when the
+    process ends.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        return df
-    path = "/".join([base.rstrip("/"), "roomcast-cuts", uuid.uuid4().hex])
+    spark = df.sparkSession
+    path = fresh_path(spark, "cut")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    atexit.register(_remove_at_exit, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str | None:
-    """A path below the shared checkpoint folder, for stage tables and saved models."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        return None
-    return "/".join([base.rstrip("/"), *parts])
+def scratch_path(spark: SparkSession, *parts: str) -> str:
+    """A path below the shared folder, for stage tables and saved models."""
+    return "/".join([shared_dir(spark), *parts])

@@ -3,7 +3,6 @@
 A cleaning job writes its typed table so later jobs read it instead of re-parsing
 raw exports.  Stage tables live below the session's shared checkpoint folder,
 one folder per landed source folder; each write overwrites the previous run.
-When the session names no shared folder the job returns its lazy plan unwritten.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from roomcast.context import scratch_path
 from roomcast.sources.sinks import write_table
 
 
-def stage_root(spark: SparkSession, root: str) -> str | None:
+def stage_root(spark: SparkSession, root: str) -> str:
     """Folder for the stage tables derived from the landed tables in ``root``."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return scratch_path(spark, "roomcast-stages", tag)
@@ -24,8 +23,5 @@ def stage_root(spark: SparkSession, root: str) -> str | None:
 
 def write_stage(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Overwrite stage table ``name`` and return it read back from storage."""
-    base = stage_root(spark, root)
-    if base is None:
-        return df
-    path = write_table(df, f"{base}/{name}")
+    path = write_table(df, f"{stage_root(spark, root)}/{name}")
     return spark.read.parquet(path)
