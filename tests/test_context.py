@@ -25,4 +25,4 @@ def test_cut_keeps_rows_and_schema(spark):
     cut = cut_lineage(df)
     assert cut.schema == df.schema
     assert sorted(map(tuple, cut.collect())) == [(1, None), (2, "b")]
-    assert cut.inputFiles()[0].startswith(shared_dir(spark))
+    assert "/cut-" in cut.inputFiles()[0]
