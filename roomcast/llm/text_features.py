@@ -1,0 +1,36 @@
+"""Hashed text features and linear scorers over them, in Spark ML."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: White space that separates words.
+SPACES = r"[ \t\n\x0B\f\r]+"
+
+
+def words(text: Column) -> Column:
+    """The words of a text; a null or blank text has none."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES, -1), lambda w: w != "")
+
+
+def hashed(df: DataFrame, tokens: str, features: str, size: int) -> DataFrame:
+    """``df`` with the share of each hashed token in the array column ``tokens``, scaled to length one."""
+    counts = HashingTF(inputCol=tokens, outputCol="_counts", numFeatures=size).transform(df)
+    return Normalizer(inputCol="_counts", outputCol=features, p=2.0).transform(counts).drop("_counts")
+
+
+def bounded_sample(df: DataFrame, rows: int, seed: int = 7) -> DataFrame:
+    """About ``rows`` rows of ``df`` at most, chosen by a hash of ``doc_id`` and so the same in every run."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df if share == 1.0 else df.where(
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    )
+
+
+def fit_linear(examples: DataFrame, weight: str | None = None) -> LogisticRegressionModel:
+    """A linear scorer fitted on ``features`` and ``label`` of ``examples``."""
+    learner = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, aggregationDepth=2)
+    return (learner.setWeightCol(weight) if weight else learner).fit(examples)

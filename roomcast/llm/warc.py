@@ -1,7 +1,7 @@
 """WARC archives as a Spark data source, for reading and writing.
 
 Files are the unit of work.  A reader looks at a record's headers first and passes over
-the payload of records that the query's filters rule out.  Written archives hold one
+the payload of records whose headers are not wanted.  Written archives hold one
 gzip member for each record that states its own length, so that passing over it takes
 a seek instead of inflating it; archives from elsewhere are inflated to the next record.
 """
@@ -9,6 +9,7 @@ a seek instead of inflating it; archives from elsewhere are inflated to the next
 from __future__ import annotations
 
 import io
+import json
 import re
 import struct
 import uuid
@@ -21,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
-    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage,
+    DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage,
 )
 
 from roomcast.context import fresh_path
@@ -155,19 +156,8 @@ class ArchivePart(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str):
-        self.path = path
-        self.wanted: dict[str, frozenset] = {}
-
-    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
-        """Takes over the filters that compare a header column with fixed values."""
-        for f in filters:
-            if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 and f.attribute[0] in HEADERS:
-                values = frozenset([f.value] if isinstance(f, EqualTo) else f.value) - {None}
-                column = f.attribute[0]
-                self.wanted[column] = self.wanted.get(column, values) & values
-            else:
-                yield f
+    def __init__(self, path: str, wanted: dict[str, frozenset]):
+        self.path, self.wanted = path, wanted
 
     def partitions(self) -> list[ArchivePart]:
         store, path = open_store(self.path)
@@ -267,7 +257,8 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"])
+        wanted = {c: frozenset(json.loads(self.options[c])) for c in HEADERS if c in self.options}
+        return WarcReader(self.options["path"], wanted)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -275,18 +266,24 @@ class WarcSource(DataSource):
         return WarcWriter(self.options["path"])
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, **headers: str | list[str]) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all below a folder.
 
-    Turns on the session's filter pushdown for Python sources, which the source needs.
-    Equality and ``IN`` filters on header columns are applied before a payload is read.
+    ``headers`` keep only records whose header column has the value, or one of the
+    values, given: ``read_warc(spark, path, record_type="response")``.  They are tested
+    before a payload is read.  They belong to the load and not to a later ``where``,
+    because Spark hands the filters pushed to a Python source by one scan of a
+    DataFrame on to its other scans.
+
     Headers that a record lacks are null; a record without a payload has an empty one.
     Files and folders whose names begin with ``_`` are passed over, and a folder without
     archives gives an empty table.  A record that is cut short fails the job.
     """
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    if unknown := set(headers) - set(HEADERS):
+        raise ValueError(f"no header columns: {sorted(unknown)}")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").load(path)
+    wanted = {c: json.dumps([v] if isinstance(v, str) else list(v)) for c, v in headers.items()}
+    return spark.read.format("warc").options(**wanted).load(path)
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -340,12 +337,11 @@ def run_warc(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages below ``root`` in the shared folder and list the records that the archives hold."""
     path = fresh_path(spark, "warc")
     write_warc(page_records(spark.read.parquet(f"{root}/pages.parquet")), path)
-    records = read_warc(spark, path)
     # What was stored is measured anew; a revisit states its page's length and digest.
-    stored = records.where("record_type = 'response'").select(
+    stored = read_warc(spark, path, record_type="response").select(
         "*", F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest")
     )
-    stated = records.where("record_type = 'revisit'").select(
+    stated = read_warc(spark, path, record_type="revisit").select(
         "*", F.col("payload_length").alias("bytes"), F.substring_index("payload_digest", ":", -1).alias("digest")
     )
     return stored.unionByName(stated).select(

@@ -74,16 +74,31 @@ def test_pages_round_trip(spark):
         )
 
     assert sorted(got, key=str) == sorted((expected(i, h) for i, _, h in rows), key=str)
-    stored = records.where("record_type = 'response' and record_id in ('<urn:page:5>', '<urn:page:8>')")
+    stored = read_warc(spark, path, record_type="response", record_id=["<urn:page:5>", "<urn:page:8>"])
     assert sorted(len(r["payload"]) for r in stored.collect()) == [len(BIG.encode())] * 2 + [3_000_000]
     assert {r["target_uri"] for r in records.where("record_id = '<urn:page:3>'").collect()} == {"http://c X: y"}
 
 
-def test_filters_reach_the_source(spark):
+def test_loads_with_different_headers_combine(spark):
     path = fresh_path(spark, "test-warc")
-    write_warc(page_records(spark.createDataFrame([(1, "a", BIG), (2, "b", BIG)], "page_id long, url string, html string")), path)
-    plan = read_warc(spark, path).where("record_type = 'revisit'")._jdf.queryExecution().executedPlan().toString()
-    assert "BatchScan warc" in plan and "= revisit" not in plan
+    pages = spark.createDataFrame([(1, "a", BIG), (2, "b", BIG), (3, "c", None)], "page_id long, url string, html string")
+    write_warc(page_records(pages), path)
+    stored, revisits = (read_warc(spark, path, record_type=t) for t in ("response", "revisit"))
+    both = stored.unionByName(revisits).collect()
+    assert sorted((r["target_uri"], r["record_type"]) for r in both) == [("a", "revisit"), ("b", "response"), ("c", "response")]
+    with pytest.raises(ValueError, match="host"):
+        read_warc(spark, path, host="a")
+
+
+def test_whole_job(spark, sf001):
+    pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
+    last = {data: i for i, data in sorted(pages.items())}
+    expected = set()
+    for i, data in pages.items():
+        original = last[data] if len(data) >= 1000 and last[data] != i else None
+        expected.add((i, len(data), hashlib.sha1(data).hexdigest(), "revisit" if original is not None else "response", original))
+    rows = warc.run_warc(spark, sf001).collect()
+    assert len(rows) == len(pages) and set(map(tuple, rows)) == expected
 
 
 def test_empty_table(spark):
