@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roomcast.llm.source_mixing import copies, domain_masses, fit_domains, fit_rates, mixing_rates
+from roomcast.llm.source_mixing import copies, domain_masses, fit_domains, fit_rates, mix, mixing_rates
 
 # Made-up words that stand for two languages.
 WORDS = {"north": "fell beck tarn crag mere thwaite".split(), "south": "combe down weald hurst lea vale".split()}
@@ -51,3 +51,15 @@ def test_mix_meets_targets_with_odd_rows(spark):
     with pytest.raises(ValueError, match="east"):
         mixing_rates(df, df, {"east": 1.0})
     assert mixing_rates(df.limit(0), df.limit(0), {"north": 1.0}).count() == 0
+
+
+def test_mix_repeats_rare_domains_and_loses_nothing(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, sentence(rng, "north" if i % 3 else "south", 20), "north" if i % 3 else "south", "x") for i in range(900)]
+    df = spark.createDataFrame([*rows, (None, None, None, "x")], "doc_id long, text string, domain string, rate string")
+    mixed = mix(df, df, {"north": 1, "south": 1})
+    assert mixed.columns == df.columns
+    got = {r["domain"]: (r["n"], r["d"]) for r in mixed.groupBy("domain").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("d")).collect()}
+    assert got["north"][1] == 600 and got["south"][1] == 300 and got[None][0] >= 1
+    assert got["south"][0] / got["north"][0] == pytest.approx(1, abs=0.06)
+    assert mix(df.limit(0), df.limit(0), {"north": 1}).count() == 0
