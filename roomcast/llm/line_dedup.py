@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.context import cut_lineage
+
 SPACES = " \t\n\x0b\x0c\r"
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
@@ -26,14 +28,14 @@ def shared_lines(docs: DataFrame, min_length: int, min_documents: int) -> DataFr
     """The positions of the lines to drop: ``doc_id``, ``text_hash``, ``dropped`` (array of int).
 
     Keys travel as 128-bit hashes.  The count of documents combines on the map side,
-    so a line that sits in a third of all documents costs one row for each task; the
-    join that follows is one that Spark splits where a key is hot.
+    so a line that sits in a third of all documents costs one row for each task.  Both
+    sides of the join that follows are written tables, which lets Spark split a hot key.
     """
     lines = docs.select("doc_id", "text_hash", F.posexplode("lines").alias("pos", "line"))
-    keyed = lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_length).select(
+    keyed = cut_lineage(lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_length).select(
         "doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")
-    )
-    shared = (
+    ))
+    shared = cut_lineage(
         keyed.groupBy("h1", "h2")
         .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
         .where(F.col("n") >= min_documents)
