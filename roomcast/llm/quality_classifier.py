@@ -23,6 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.context import cut_lineage
+
 GOOD, JUNK, ABSTAIN = 1, 0, -1
 #: Length of the hashed feature vector.
 FEATURES = 512
@@ -44,7 +46,7 @@ class Profile:
     shapes: Counter
 
 
-@lru_cache(maxsize=1 << 16)
+@lru_cache(maxsize=1 << 18)
 def shape(word: str) -> str:
     """A word with each run of capitals, small letters and digits as one sign: ``Don't!!`` is ``Aa'a!``."""
     signs = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
@@ -64,17 +66,30 @@ def share(p: Profile, wanted: Callable[[str], bool]) -> float:
     return sum(n for s, n in p.shapes.items() if wanted(s)) / max(1, p.words)
 
 
+@lru_cache(maxsize=1 << 16)
 def plain(s: str) -> bool:
     """A word as prose has it: small letters, perhaps after a capital, perhaps with a mark behind."""
     return re.fullmatch(r"A?a[.,;:!?]?", s) is not None
 
 
+@lru_cache(maxsize=1 << 16)
+def marked(s: str) -> bool:
+    """A word with signs that prose lacks."""
+    return re.search(r"[^\w\s.,;:!?'\"()-]", s) is not None
+
+
+@lru_cache(maxsize=1 << 16)
+def slot(feature: str) -> int:
+    """The place of a feature in the hashed vector."""
+    return crc32(feature.encode("utf-8", "replace")) % FEATURES
+
+
 #: Each rule gives GOOD, JUNK or ABSTAIN.  In a text of a few words, numbers and addresses weigh little.
 LABELLERS: dict[str, Callable[[Profile], int]] = {
     "empty": lambda p: JUNK if p.words == 0 else ABSTAIN,
     "words again and again": lambda p: JUNK if p.words >= 8 and p.echoes > 0.2 * p.words else ABSTAIN,
     "shouting": lambda p: JUNK if share(p, lambda s: s[:1] == "A" and "a" not in s) > 0.5 else ABSTAIN,
-    "marks that prose lacks": lambda p: JUNK if share(p, lambda s: re.search(r"[^\w\s.,;:!?'\"()-]", s) is not None) > 0.2 else ABSTAIN,
+    "marks that prose lacks": lambda p: JUNK if share(p, marked) > 0.2 else ABSTAIN,
     "few plain words": lambda p: JUNK if p.words >= 20 and share(p, plain) < 0.6 else ABSTAIN,
     "mostly plain words, each said once": lambda p: GOOD if share(p, plain) - p.echoes / max(1, p.words) > (0.85 if p.words >= 20 else 0.3) else ABSTAIN,
     "varied words": lambda p: GOOD if p.words and p.top < 0.2 * p.words + 2 and p.echoes < 0.05 * p.words + 1 else ABSTAIN,
@@ -92,10 +107,10 @@ def features(text: str | None) -> np.ndarray:
     """Hashed shares of word shapes and of coarse repetition figures, scaled to length one."""
     p, out = profile(text), np.zeros(FEATURES)
     for s, n in p.shapes.items():
-        out[crc32(s.encode("utf-8", "replace")) % FEATURES] += n / p.words
+        out[slot(s)] += n / p.words
     for name, part in (("top", p.top), ("distinct", p.distinct), ("echoes", p.echoes)):
         step = min(9, 10 * part // max(1, p.words)) if p.words >= 8 else "few words"
-        out[crc32(f"{name} {step}".encode()) % FEATURES] += 0.3
+        out[slot(f"{name} {step}")] += 0.3
     return out / np.linalg.norm(out)
 
 
@@ -180,7 +195,7 @@ def fit_quality_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Q
     )
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("as")
-    examples = examples.select("features", both).select("features", "as.*").where("weight > 0.001")
+    examples = cut_lineage(examples).select("features", both).select("features", "as.*").where("weight > 0.001")
     if examples.isEmpty():
         return QualityScorer(np.zeros(FEATURES), 5.0)
     learner = LogisticRegression(weightCol="weight", maxIter=50, regParam=1e-3)
