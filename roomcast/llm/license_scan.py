@@ -61,8 +61,8 @@ def license_templates(spark: SparkSession, templates: list[tuple[str, str]] = TE
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Every license notice found: ``doc_id``, ``license``, ``first_word``, ``containment``.
 
-    One row for each document and template, with the window that holds most of it and
-    the number of that window's first word.  ``docs`` needs ``doc_id`` and ``text``;
+    One row for each document and template, with the last window that holds most of it
+    and the number of that window's first word, from 0.  ``docs`` needs ``doc_id`` and ``text``;
     other columns are ignored.  The templates are an argument of the call and small.
 
     * Null, empty and short texts hold no notice; templates of fewer than five words are not looked for.
@@ -95,11 +95,11 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     banded = cut.select("*", F.posexplode(signature(F.col("held"))).alias("band", "low"))
     offers = known.select("template", "license", "wanted", F.posexplode("bands").alias("band", "low"))
     part = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
-    best = F.max(F.struct(F.col("containment"), -F.col("start")))
+    best = F.max(F.struct("containment", "start"))
     return (
         banded.join(offers, ["band", "low"]).withColumn("containment", part).where(F.col("containment") >= CONTAINMENT)
         .groupBy("doc_id", "template", "license").agg(best.alias("best"))
-        .select("doc_id", "license", (-F.col("best")["col2"]).alias("first_word"), F.col("best.containment"))
+        .select("doc_id", "license", F.col("best.start").alias("first_word"), "best.containment")
     )
 
 
