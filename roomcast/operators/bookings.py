@@ -76,11 +76,13 @@ def pickup_curve(clean_bookings: DataFrame, start: str, end: str, days_before=CU
     reservations created at least ``d`` whole days before arrival and their room
     nights (departure minus arrival, never below 0), with the day's final totals
     over all confirmed reservations and the share of final room nights already on
-    the books.  One grouped pass (partial aggregation on the arrival day) computes
+    the books.  Rows that repeat a confirmation number are copies and count once.
+    One grouped pass (partial aggregation on the arrival day) computes
     every point; the curve is then unfolded per row with a generator, so no second
     shuffle is needed.
     """
-    rows = confirmed_rows(clean_bookings, start, end).select(
+    reservations = confirmed_rows(clean_bookings, start, end).dropDuplicates(["confirmation_number"])
+    rows = reservations.select(
         "property_id",
         "arrival_date",
         whole_days_between("created_date", "arrival_date").alias("lead_days"),

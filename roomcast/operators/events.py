@@ -108,6 +108,20 @@ def classify_concerts(payloads: DataFrame, markets: DataFrame) -> DataFrame:
     return concerts.unionByName(local_music).distinct()
 
 
+def venue_event_days(payloads: DataFrame, markets: DataFrame) -> DataFrame:
+    """Days with a ``Music`` listing on a page for one of a market's concert or local music venues.
+
+    A venue counts whether or not its search resolves, and each list on its own.
+    """
+    listings = ticket_listings(payloads).filter(
+        (F.col("segment") == F.lit("Music")) & F.col("event_date").isNotNull()
+    )
+    venues = _listed(markets, "concert_venues", "venue_query").withColumn("kind", F.lit("major_concert")).unionByName(
+        _listed(markets, "local_music_venues", "venue_query").withColumn("kind", F.lit("local_music"))
+    )
+    return listings.join(venues.distinct(), ["market_id", "venue_query"]).select("market_id", "kind", "event_date").distinct()
+
+
 def event_signals(payloads: DataFrame, markets: DataFrame) -> DataFrame:
     """All signal days as ``(market_id, business_date, signal)``; one row per team and day for leagues."""
     baseball = baseball_home_dates(payloads, markets).select(
@@ -126,7 +140,7 @@ def event_signals(payloads: DataFrame, markets: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("signal", F.lit("tennis"))
     )
-    concerts = classify_concerts(payloads, markets).select(
+    concerts = venue_event_days(payloads, markets).select(
         "market_id", F.col("event_date").alias("business_date"), F.col("kind").alias("signal")
     )
     return baseball.unionByName(hockey).unionByName(basketball).unionByName(tennis).unionByName(concerts)

@@ -27,14 +27,6 @@ COMPSET_WINDOWS = (7, 28)
 KEYS = ("property_id",)
 
 
-def own_lag_names() -> list[str]:
-    return [f"{a}_lag_{n}d" for a in OWN_SERIES for n in OWN_LAGS]
-
-
-def own_roll_names() -> list[str]:
-    return [f"{a}_roll_{n}d" for a in OWN_SERIES for n in OWN_WINDOWS]
-
-
 def compset_history_names() -> list[str]:
     names = []
     for a in COMPSET_SERIES:

@@ -155,11 +155,6 @@ def run_metric_summary(spark: SparkSession, root: str) -> DataFrame:
     return surveys.metric_summary(surveys.clean_surveys(read_table(spark, root, "survey_reports")))
 
 
-def weekly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The pivoted weekly survey scores used by the daily table."""
-    return run_pivot_metrics(spark, root)
-
-
 
 # What the jobs above return, stated as DuckDB SQL over views named like the
 # landed tables.  Tests run each statement and compare it with the Spark job.
@@ -239,7 +234,8 @@ OCCUPANCY_PICKUP_CURVE_SQL = (
     "floor(date_diff('second', created_date, arrival_date::TIMESTAMP) / 86400.0) AS lead_days, "
     "greatest(date_diff('day', arrival_date, departure_date), 0) AS nights "
     f"FROM ({CLEAN_BOOKINGS_SQL}) WHERE NOT is_cancelled AND created_date IS NOT NULL "
-    f"AND arrival_date IS NOT NULL AND arrival_date BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}'), "
+    f"AND arrival_date IS NOT NULL AND arrival_date BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}' "
+    "QUALIFY row_number() OVER (PARTITION BY confirmation_number) = 1), "
     "f AS (SELECT property_id, arrival_date, count(*)::BIGINT AS final_reservations, "
     "coalesce(sum(nights), 0)::BIGINT AS final_room_nights FROM c GROUP BY ALL), "
     "t AS (SELECT unnest([" + ", ".join(str(d) for d in CURVE_DAYS_BEFORE) + "]) AS days_before), "

@@ -219,6 +219,14 @@ CLASSIFY_CONCERTS_SQL = (
     "JOIN loc ON loc.market_id = m.market_id AND loc.venue_query = m.venue_query"
 )
 
+VENUE_EVENT_DAYS_SQL = (
+    f"SELECT DISTINCT l.market_id, v.kind, l.event_date FROM ({TICKET_LISTINGS_SQL}) l JOIN ("
+    "SELECT market_id, unnest(concert_venues) AS venue_query, 'major_concert' AS kind FROM markets "
+    "UNION ALL SELECT market_id, unnest(local_music_venues), 'local_music' FROM markets) v "
+    "ON v.market_id = l.market_id AND v.venue_query = l.venue_query "
+    "WHERE l.segment = 'Music' AND l.event_date IS NOT NULL"
+)
+
 _EVENT_FLAG_SIGNALS = {
     "is_baseball_home_game": "baseball",
     "is_hockey_home_game": "hockey",
@@ -236,7 +244,7 @@ EVENT_CALENDAR_SQL = (
     f"UNION ALL SELECT market_id, game_date, 'basketball' FROM ({BASKETBALL_HOME_DATES_SQL}) "
     "UNION ALL SELECT DISTINCT market_id, try_strptime(t, '%Y-%m-%d')::DATE, 'tennis' "
     "FROM (SELECT market_id, unnest(tennis_dates) AS t FROM markets) WHERE try_strptime(t, '%Y-%m-%d') IS NOT NULL "
-    f"UNION ALL SELECT market_id, event_date, kind FROM ({CLASSIFY_CONCERTS_SQL})), "
+    f"UNION ALL SELECT market_id, event_date, kind FROM ({VENUE_EVENT_DAYS_SQL})), "
     "p AS (SELECT market_id, d, "
     + ", ".join(f"bool_or(sig = '{s}') AS {f}" for f, s in _EVENT_FLAG_SIGNALS.items())
     + ", count(*) AS n FROM s GROUP BY market_id, d), "

@@ -18,8 +18,6 @@ from roomcast.operators import calendars, cleaning, compset, events, surveys
 from roomcast.operators.bookings import booking_pace, confirmed_bookings, rooms_on_books
 from roomcast.operators.history import (
     compset_history_names,
-    own_lag_names,
-    own_roll_names,
     with_compset_history,
     with_own_history,
 )
@@ -247,11 +245,6 @@ def split_role(validation_start: str = VALIDATION_START) -> F.Column:
     )
 
 
-def history_columns() -> list[str]:
-    """Names of every own and comp-set history feature."""
-    return own_lag_names() + own_roll_names() + compset_history_names()
-
-
 
 # What a job above returns, stated as DuckDB SQL over views named like the
 # landed tables.  Tests run the statement and compare it with the Spark job.

@@ -14,6 +14,7 @@ def test_pickup_curve_by_days_before(spark):
     rows = [
         # confirmation, property, created, arrival, departure, cancelled
         ("a", 1, T(2024, 1, 1, 9), D(2024, 1, 31), D(2024, 2, 3), False),   # 29 days ahead, 3 nights
+        ("a", 1, T(2024, 1, 1, 9), D(2024, 1, 31), D(2024, 2, 3), False),   # the same reservation exported again
         ("b", 1, T(2024, 1, 24, 23), D(2024, 1, 31), D(2024, 2, 1), False),  # 6 days ahead, 1 night
         ("c", 1, T(2024, 1, 31, 8), D(2024, 1, 31), D(2024, 1, 31), False),  # created after arrival midnight, day use
         ("d", 1, T(2024, 1, 2), D(2024, 1, 31), D(2024, 2, 5), True),        # cancelled
