@@ -14,14 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomcast.context import cut_lineage
 
 LENGTH = 100
-#: Bytes of the pieces that strings are filed under.
-PIECE = 24
+#: Bytes of the pieces that strings are filed under; a power of two.
+PIECE = 32
 #: Strings of a text that are hashed at a time; bounds the memory of very long texts.
 CHUNK = 1 << 20
 
@@ -29,13 +29,10 @@ CHUNK = 1 << 20
 def piece_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``PIECE`` bytes from each position on."""
     h = data.astype(np.uint64) + np.uint64(1)
-    width, by_width = 1, {}
-    while width < 16:
+    width = 1
+    while width < PIECE:
         h = h[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + (h[width:] ^ (h[width:] >> np.uint64(29)))
         width *= 2
-        by_width[width] = h
-    n = len(data) - PIECE + 1
-    h = by_width[16][:n] * np.uint64(0xC2B2AE3D27D4EB4F) + by_width[8][16 : 16 + n]
     h ^= h >> np.uint64(32)
     return h * np.uint64(0x165667B19E3779F9)
 
@@ -86,46 +83,77 @@ def all_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, schema)
 
 
-def strings_of(docs: DataFrame, some: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start`` and a 128-bit hash of every string in the runs ``some(doc_id, start, size)``."""
-    wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+def frequent_pieces(docs: DataFrame, length: int, tasks: int) -> DataFrame:
+    """Pieces that would fill about half a task or more, judged by 100 documents for each task.
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    They decide only how the work is dealt out, never its result.  The sample bounds their number.
+    """
+    some = all_runs(docs.sample(min(1.0, 100 * tasks / max(docs.count(), 1)), seed=1), length)
+    return some.groupBy("piece").count().where("count >= 50").select("piece", F.lit(True).alias("frequent"))
+
+
+def marked_runs(docs: DataFrame, length: int) -> DataFrame:
+    """Runs with an earlier twin (``twin``), and the first of each kind where kinds share a piece.
+
+    Runs of a frequent piece are dealt over many tasks; each task keeps its first of a
+    kind, and these are then compared string by string.
+    """
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = cut_lineage(frequent_pieces(docs, length, tasks))
+    salt = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(tasks))).otherwise(-1)
+    found = all_runs(docs, length).join(F.broadcast(frequent), "piece", "left").withColumn("salt", salt)
+    piece = Window.partitionBy("piece", "salt")
+    kind = Window.partitionBy("piece", "salt", "body").orderBy("doc_id", "start")
+    place = F.struct("doc_id", "start")
+    return found.repartition("piece", "salt").select(
+        "doc_id", "start", "size", "piece", (F.col("salt") >= 0).alias("frequent"),
+        (place > F.first(place).over(kind)).alias("twin"), F.row_number().over(kind).alias("nth"),
+        (F.min("body").over(piece) < F.max("body").over(piece)).alias("shared"),
+    ).where("twin or (nth = 1 and (shared or frequent))").drop("nth", "shared")
+
+
+def bytes_of(docs: DataFrame, some: DataFrame, length: int) -> DataFrame:
+    """The runs ``some`` with their ``bytes``."""
+    wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "piece", "frequent")).alias("runs"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, found in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
-                data = utf8(text.as_py())
-                starts = [s for r in found.as_py() for s in range(r["start"], r["start"] + r["size"])]
-                digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(data[s : s + length]) for s in starts), "<i8")
+                data, found = utf8(text.as_py()), found.values
+                ends = zip(found.field("start").to_pylist(), found.field("size").to_pylist())
                 yield pa.record_batch({
-                    "doc_id": pa.array([doc_id] * len(starts), pa.int64()), "start": pa.array(starts, pa.int64()),
-                    "h1": pa.array(digests[::2]), "h2": pa.array(digests[1::2]),
+                    "doc_id": pa.array([doc_id] * len(found), pa.int64()),
+                    **{c: found.field(c) for c in ("start", "size", "piece", "frequent")},
+                    "bytes": pa.array([data[s : s + n + length - 1] for s, n in ends], pa.binary()),
                 })
 
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        hashed, "doc_id long, start long, h1 long, h2 long"
-    )
+    schema = "doc_id long, start long, size int, piece long, frequent boolean, bytes binary"
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(cut, schema)
 
 
-def later_twins(rows: DataFrame, firsts: DataFrame, key: list[str]) -> DataFrame:
-    """The ``rows`` that are not the first of their key; ``firsts`` has ``first`` for each repeated key."""
-    return rows.join(firsts, key).where(F.struct("doc_id", "start") > F.col("first"))
+def strings_of(edges: DataFrame, length: int) -> DataFrame:
+    """``piece``, ``place`` and ``string`` (a hash) for every string of runs with their bytes."""
+    each = edges.select("piece", "doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("k"))
+    return each.select(
+        "piece", F.struct("doc_id", (F.col("start") + F.col("k")).alias("start")).alias("place"),
+        F.xxhash64(F.substring("bytes", F.col("k") + 1, F.lit(length))).alias("string"),
+    )
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start``, ``end`` of stretches whose every string of ``length`` bytes starts earlier too."""
-    found = cut_lineage(all_runs(docs, length))
-    place = F.min(F.struct("doc_id", "start", "size"))
-    kinds = cut_lineage(found.groupBy("piece", "body").agg(place.alias("at"), F.count(F.lit(1)).alias("n")))
-    firsts = kinds.where("n > 1").select("piece", "body", F.struct("at.doc_id", "at.start").alias("first"))
-    whole = later_twins(found, firsts, ["piece", "body"]).select(
-        "doc_id", "start", (F.col("start") + F.col("size") + length - 1).alias("end")
-    )
-    shared = kinds.groupBy("piece").count().where("count > 1").select("piece")
-    edges = kinds.join(shared, "piece").select("at.*")
-    strings = cut_lineage(strings_of(docs, edges, length))
-    earliest = strings.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    single = later_twins(strings, earliest.where("n > 1").drop("n"), ["h1", "h2"])
-    return whole.unionByName(single.select("doc_id", "start", (F.col("start") + length).alias("end")))
+    found = cut_lineage(marked_runs(docs, length))
+    whole = found.where("twin").select("doc_id", "start", (F.col("start") + F.col("size") + length - 1).alias("end"))
+    edges = bytes_of(docs, found.where("not twin"), length)
+    # Runs are shuffled with their bytes and taken apart behind the shuffle.
+    rare = strings_of(edges.where("not frequent").repartition("piece"), length)
+    same = Window.partitionBy("piece", "string").orderBy("place")
+    later = rare.withColumn("first", F.first("place").over(same)).where("place > first").select("place")
+    often = strings_of(edges.where("frequent"), length)
+    firsts = often.groupBy("piece", "string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    later_often = often.join(firsts.where("last > first"), ["piece", "string"]).where("place > first").select("place")
+    single = later.unionByName(later_often).select("place.*")
+    return whole.unionByName(single.withColumn("end", F.col("start") + length))
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
