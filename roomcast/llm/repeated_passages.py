@@ -37,8 +37,8 @@ def piece_hashes(data: np.ndarray) -> np.ndarray:
     return h * np.uint64(0x165667B19E3779F9)
 
 
-def runs(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """Neighbouring strings that share their piece: (start of the first, how many, hash of the piece)."""
+def runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Neighbouring strings that share their piece: start of the first, how many, hash of the piece."""
     pieces = length - PIECE + 1
     for begin in range(0, len(data) - length + 1, CHUNK):
         h = piece_hashes(np.frombuffer(data[begin : begin + CHUNK + length - 1], np.uint8))
@@ -52,17 +52,26 @@ def runs(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         at = (low & np.uint64((1 << 21) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
         sizes = np.diff(np.r_[starts, len(at)])
-        yield from zip((starts + begin).tolist(), sizes.tolist(), h[at[starts]].view(np.int64).tolist())
-
-
-def signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+        yield starts + begin, sizes, h[at[starts]].view(np.int64)
 
 
 def utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def in_bulk(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer, larger batches."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def all_runs(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start``, ``size``, ``piece`` and ``body`` (hash of all bytes of the run) for every run."""
     schema = "doc_id long, start long, size int, piece long, body long"
@@ -71,16 +80,16 @@ def all_runs(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 data = utf8(text.as_py())
-                found = list(runs(data, length))
-                if found:
-                    start, size, piece = zip(*found)
-                    body = [signed(xxhash.xxh3_64_intdigest(data[s : s + n + length - 1])) for s, n in zip(start, size)]
+                for start, size, piece in runs(data, length):
+                    ends = (start + size + length - 1).tolist()
+                    body = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), ends)]
                     yield pa.record_batch({
-                        "doc_id": pa.array([doc_id] * len(found), pa.int64()), "start": pa.array(start, pa.int64()),
-                        "size": pa.array(size, pa.int32()), "piece": pa.array(piece), "body": pa.array(body),
+                        "doc_id": pa.array(np.full(len(start), doc_id, np.int64)), "start": pa.array(start, pa.int64()),
+                        "size": pa.array(size.astype(np.int32)), "piece": pa.array(piece),
+                        "body": pa.array(np.array(body, np.uint64).view(np.int64)),
                     })
 
-    return docs.mapInArrow(find, schema)
+    return docs.mapInArrow(lambda batches: in_bulk(find(batches)), schema)
 
 
 def frequent_pieces(docs: DataFrame, length: int, tasks: int) -> DataFrame:
@@ -106,15 +115,15 @@ def marked_runs(docs: DataFrame, length: int) -> DataFrame:
     kind = Window.partitionBy("piece", "salt", "body").orderBy("doc_id", "start")
     place = F.struct("doc_id", "start")
     return found.repartition("piece", "salt").select(
-        "doc_id", "start", "size", "piece", (F.col("salt") >= 0).alias("frequent"),
+        "doc_id", "start", "size", "piece", "salt",
         (place > F.first(place).over(kind)).alias("twin"), F.row_number().over(kind).alias("nth"),
         (F.min("body").over(piece) < F.max("body").over(piece)).alias("shared"),
-    ).where("twin or (nth = 1 and (shared or frequent))").drop("nth", "shared")
+    ).where("twin or (nth = 1 and (shared or salt >= 0))").drop("nth", "shared")
 
 
 def bytes_of(docs: DataFrame, some: DataFrame, length: int) -> DataFrame:
     """The runs ``some`` with their ``bytes``."""
-    wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "piece", "frequent")).alias("runs"))
+    wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "piece", "salt")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,19 +132,19 @@ def bytes_of(docs: DataFrame, some: DataFrame, length: int) -> DataFrame:
                 ends = zip(found.field("start").to_pylist(), found.field("size").to_pylist())
                 yield pa.record_batch({
                     "doc_id": pa.array([doc_id] * len(found), pa.int64()),
-                    **{c: found.field(c) for c in ("start", "size", "piece", "frequent")},
+                    **{c: found.field(c) for c in ("start", "size", "piece", "salt")},
                     "bytes": pa.array([data[s : s + n + length - 1] for s, n in ends], pa.binary()),
                 })
 
-    schema = "doc_id long, start long, size int, piece long, frequent boolean, bytes binary"
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(cut, schema)
+    schema = "doc_id long, start long, size int, piece long, salt long, bytes binary"
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(lambda batches: in_bulk(cut(batches)), schema)
 
 
 def strings_of(edges: DataFrame, length: int) -> DataFrame:
-    """``piece``, ``place`` and ``string`` (a hash) for every string of runs with their bytes."""
-    each = edges.select("piece", "doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("k"))
+    """``piece``, ``salt``, ``place`` and ``string`` (a hash) for every string of runs with their bytes."""
+    each = edges.select("piece", "salt", "doc_id", "start", "bytes", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("k"))
     return each.select(
-        "piece", F.struct("doc_id", (F.col("start") + F.col("k")).alias("start")).alias("place"),
+        "piece", "salt", F.struct("doc_id", (F.col("start") + F.col("k")).alias("start")).alias("place"),
         F.xxhash64(F.substring("bytes", F.col("k") + 1, F.lit(length))).alias("string"),
     )
 
@@ -146,25 +155,23 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     whole = found.where("twin").select("doc_id", "start", (F.col("start") + F.col("size") + length - 1).alias("end"))
     edges = bytes_of(docs, found.where("not twin"), length)
     # Runs are shuffled with their bytes and taken apart behind the shuffle.
-    rare = strings_of(edges.where("not frequent").repartition("piece"), length)
-    same = Window.partitionBy("piece", "string").orderBy("place")
-    later = rare.withColumn("first", F.first("place").over(same)).where("place > first").select("place")
-    often = strings_of(edges.where("frequent"), length)
-    firsts = often.groupBy("piece", "string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    later_often = often.join(firsts.where("last > first"), ["piece", "string"]).where("place > first").select("place")
-    single = later.unionByName(later_often).select("place.*")
+    same = Window.partitionBy("piece", "salt", "string").orderBy("place")
+    later = F.col("place") > F.first("place").over(same)
+    rare, often = (strings_of(edges.where(c).repartition("piece", "salt"), length) for c in ("salt < 0", "salt >= 0"))
+    # Of a frequent piece, the first of each task are compared with one another as well.
+    often = often.withColumn("later", later).withColumn("salt", F.when(F.col("later"), F.col("salt")).otherwise(-1))
+    single = rare.withColumn("later", later).where("later").unionByName(
+        often.withColumn("later", F.col("later") | later).where("later")
+    ).select("place.*")
     return whole.unionByName(single.withColumn("end", F.col("start") + length))
 
 
-def merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """Overlapping and touching spans as one."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
+def merged(start: np.ndarray, end: np.ndarray) -> tuple[list[int], list[int]]:
+    """Starts and ends of spans, with overlapping and touching ones joined."""
+    order = np.argsort(start)
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    opens = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]])
+    return start[opens].tolist(), reach[np.r_[opens[1:], len(start)] - 1].tolist()
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -186,21 +193,25 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = docs.where("doc_id is not null")
     spans = repeated_strings(known, length).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
+        F.collect_list(F.struct("start", "end")).alias("spans")
     )
     schema = "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans"))):
-                data, gone = utf8(text), merged(found or [])
-                edges = [0, *(x for span in gone for x in span), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc_id, len(data), kept, [{"start": a, "end": b} for a, b in gone]))
-            names = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
-                               ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-            yield pa.RecordBatch.from_pylist([dict(zip(names.names, r)) for r in rows], names)
+            kept, sizes, gone = [], [], []
+            for text, found in zip(batch["text"], batch["spans"]):
+                data, starts, ends = utf8(text.as_py()), [], []
+                if found.is_valid:
+                    starts, ends = merged(*(found.values.field(c).to_numpy() for c in ("start", "end")))
+                kept.append(b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])))
+                sizes.append(len(data))
+                gone.append([{"start": a, "end": b} for a, b in zip(starts, ends)])
+            span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "n_bytes": pa.array(sizes, pa.int64()),
+                "kept": pa.array(kept, pa.binary()), "spans": pa.array(gone, pa.list_(span)),
+            })
 
     return docs.join(spans, docs["doc_id"] == spans["_id"], "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
 
