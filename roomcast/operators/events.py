@@ -24,6 +24,9 @@ from roomcast.sources.feeds import (
 LEAGUE_FLAGS = ["is_baseball_home_game", "is_hockey_home_game", "is_basketball_home_game"]
 OTHER_FLAGS = ["is_tennis_event", "is_major_concert", "is_local_music_event"]
 BASE_FLAGS = LEAGUE_FLAGS + OTHER_FLAGS
+DAY_COLUMNS = [
+    "event_count", "is_major_event_day", *BASE_FLAGS, "is_major_sports_event", "days_to_next_event",
+]
 
 # Signal name of each base flag in the pooled signal table.
 _SIGNAL_OF = {

@@ -27,6 +27,11 @@ COMPSET_WINDOWS = (7, 28)
 KEYS = ("property_id",)
 
 
+def own_history_names() -> list[str]:
+    spans = [("lag", n) for n in OWN_LAGS] + [("roll", n) for n in OWN_WINDOWS]
+    return [f"{a}_{kind}_{n}d" for a in OWN_SERIES for kind, n in spans]
+
+
 def compset_history_names() -> list[str]:
     names = []
     for a in COMPSET_SERIES:

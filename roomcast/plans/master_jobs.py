@@ -30,15 +30,8 @@ from roomcast.plans.cleaning_jobs import PIVOT_METRICS_SQL
 from roomcast.plans.stages import write_stage
 from roomcast.sources.tables import read_table
 
-WEATHER_COLUMNS = [
-    "temp_mean_f", "temp_max_f", "temp_min_f", "precipitation_in", "had_precipitation",
-    "snowfall_in", "had_snow", "windspeed_max_mph", "weathercode", "weather_description",
-]
-EVENT_COLUMNS = [
-    "event_count", "is_major_event_day", *events.BASE_FLAGS, "is_major_sports_event", "days_to_next_event",
-]
+WEATHER_COLUMNS, EVENT_COLUMNS, CALENDAR_COLUMNS = calendars.WEATHER_COLUMNS, events.DAY_COLUMNS, calendars.DATE_COLUMNS
 COMPSET_COLUMNS = ["str_occ", "str_adr", "str_revpar", "comp_occ", "comp_adr", "comp_revpar", "mpi", "ari", "rgi"]
-CALENDAR_COLUMNS = ["day_of_week", "day_name", "month", "month_name", "quarter", "iso_week", "is_weekend"]
 
 MASTER_COLUMNS = [
     "property_id", "market_id", "business_date",

@@ -2,13 +2,14 @@
 
 A sweep checks each source on its own and records the outcome, so one broken
 export does not hide the state of the others.  Each check reads the file
-footers for the schema and runs one count on the cluster; only the count and
+footers for the schema and decodes every column on the cluster; only the count and
 an error message come back to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from roomcast.sources.schemas import SCHEMAS
@@ -44,11 +45,12 @@ def check_source(spark: SparkSession, root: str, name: str) -> tuple[str, str, i
         problems = schema_problems(found, SCHEMAS[name])
         if problems:
             return (name, "error", None, "; ".join(problems))
-        rows = spark.read.schema(SCHEMAS[name]).parquet(path).count()
-        return (name, "ok", int(rows), None)
+        # Counting the values of every column decodes all files, so one with other types is found.
+        data = spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = data.agg(F.count(F.lit(1)), *[F.count(c) for c in data.columns]).first()[0]
+        return (name, "ok", rows, None)
     except Exception as exc:  # a failing source is reported, the sweep goes on
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return (name, "error", None, message[:500])
+        return (name, "error", None, str(exc).strip() or type(exc).__name__)
 
 
 def source_catalog_scan(spark: SparkSession, root: str, sources: tuple[str, ...] | list[str]) -> DataFrame:

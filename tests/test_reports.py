@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from roomcast.operators import profiling
 from roomcast.sources.catalog import source_catalog_scan
 from roomcast.sources.schemas import SCHEMAS
@@ -37,6 +39,17 @@ def test_catalog_sweep_reports_and_continues(spark, tmp_path):
     assert (out["compset_reports"].status, out["compset_reports"].row_count, out["compset_reports"].error) == ("ok", 0, None)
 
 
+def test_catalog_sweep_finds_one_odd_file(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "segment_stats.parquet")
+    good = spark.createDataFrame([], SCHEMAS["segment_stats"])
+    good.write.parquet(path)
+    # A made-up second file whose revenue arrives as text.
+    row = good.withColumn("room_revenue", F.col("room_revenue").cast("string")).schema
+    spark.createDataFrame([tuple("12.5" if f.name == "room_revenue" else None for f in row)], row).write.mode("append").parquet(path)
+    found = source_catalog_scan(spark, str(tmp_path), ["segment_stats"]).first()
+    assert found.status == "error" and found.row_count is None
+
+
 def test_catalog_sweep_reads_every_landed_table(spark, sf001):
     from roomcast.plans.report_jobs import run_source_catalog_scan
 
