@@ -2,14 +2,15 @@
 
 A text need not belong to one domain: a classifier that learns from labelled documents
 gives the probability of each.  A document's tokens count towards every domain in that
-proportion, and the rates at which documents enter the mix are those, not below zero,
-whose expected domain totals come closest to the wanted ones.
+proportion, and the rates at which documents enter the mix are those nearest to one
+whose expected domain totals are the wanted ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexerModel
@@ -24,7 +25,8 @@ FEATURES = 1 << 14
 TRAINING_ROWS = 20_000
 #: Largest distance of a domain's share of tokens from the wanted one at which fitting stops.
 TOLERANCE = 1e-3
-MAX_ROUNDS = 60
+#: Rounds after which fitting gives up with an error; a few are usual.
+MAX_ROUNDS = 100
 #: How often one document may enter a mix.
 MOST_COPIES = 4
 #: Wanted shares of the languages of a corpus.
@@ -73,36 +75,50 @@ def domain_masses(docs: DataFrame, model: DomainModel) -> DataFrame:
 
 
 def fit_rates(masses: DataFrame, targets: list[float], tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``masses`` with ``rate``: projected gradient descent on the squared miss of the domain totals.
-
-    Each round sums one figure for each domain over all documents and moves every rate
-    against its own gradient, never below zero.  All rates start at one and the wanted
-    totals add up to the tokens at hand.  The step is weighted by a document's tokens,
-    so long and short texts of equal posteriors keep equal rates.  A document's rate
-    follows from the misses of all rounds so far, a few figures each, so nothing but
-    those is carried from round to round.
-    """
-    n = len(targets)
-    misses: list[list[float]] = []
-
-    def slope(miss: Column) -> Column:
-        return sum((F.get("posterior", k) * F.get(miss, k) for k in range(n)), F.lit(0.0))
+    """``masses`` with ``rate``: the rates nearest to one, by relative entropy, that meet the domain totals.
 
-    def rate() -> Column:
-        steps = F.array(*(F.array(*map(F.lit, miss)) for miss in misses)) if misses else F.array().cast("array<array<double>>")
-        return F.aggregate(steps, F.lit(1.0), lambda r, miss: F.greatest(F.lit(0.0), r - slope(miss)))
+    The wanted totals add up to the tokens at hand.  A document's rate is the product of
+    one factor for each domain, raised to the document's part in it.  The factors start at
+    wanted over present share, which is right where every text has one domain, and are
+    then corrected by damped Newton steps, each from one pass that sums a few figures.
 
-    total, step = masses.agg(F.sum("n_tokens")).first()[0] or 1.0, None
+    * Documents most likely of a domain wanted at zero have rate zero; in all others such
+      domains are left out of account.
+    * Totals that no rates can bring within ``tolerance`` raise ``ValueError``.
+    """
+    wanted = [k for k, t in enumerate(targets) if t > 0]
+    goal = np.array([targets[k] for k in wanted])
+    present = sum((F.get("posterior", k) for k in wanted), F.lit(0.0))
+    parts = [F.get("posterior", k) / present for k in wanted]
+    taken = F.array_max("posterior") == F.array_max(F.array(*(F.get("posterior", k) for k in wanted)))
+
+    def power(logs: np.ndarray) -> Column:
+        return sum((part * float(x) for part, x in zip(parts, logs)), F.lit(0.0))
+
+    total, *held = masses.agg(F.sum("n_tokens"), *(F.sum(F.when(taken, F.col("n_tokens") * part)) for part in parts)).first()
+    if total is None:
+        return masses.withColumn("rate", F.lit(1.0))
+    if not all(held):
+        raise ValueError("no document belongs to some of the wanted domains")
+    logs = np.log(goal * total / np.array(held))
+    pairs = [(i, j) for i in range(len(wanted)) for j in range(i + 1)]
     for _ in range(max_rounds):
-        rated = masses.withColumn("rate", rate())
-        held = rated.agg(*(F.sum(F.col("n_tokens") * F.col("rate") * F.get("posterior", k)) for k in range(n))).first()
-        miss = [(x or 0.0) / total - t for x, t in zip(held, targets)]
-        if max(map(abs, miss)) <= tolerance:
+        mass = F.col("n_tokens") * F.exp(power(logs)) / total
+        rated = masses.where(taken).select(power(logs).alias("power"), mass.alias("mass"), *(part.alias(f"part{i}") for i, part in enumerate(parts)))
+        highest, *sums = rated.agg(F.max("power"), *(F.sum(F.col("mass") * F.col(f"part{i}") * F.col(f"part{j}")) for i, j in pairs)).first()
+        curve = np.zeros((len(wanted), len(wanted)))
+        for (i, j), x in zip(pairs, sums):
+            curve[i, j] = curve[j, i] = x
+        miss = curve.sum(axis=1) - goal  # the parts of a document add up to one
+        if np.abs(miss).max() <= tolerance:
+            return masses.withColumn("rate", F.when(taken, F.exp(power(logs))).otherwise(0.0))
+        # Any mix lies on the near side of the document with the highest power; a goal far beyond it is out of reach.
+        if logs @ goal - highest > tolerance * np.abs(logs - np.median(logs)).sum():
             break
-        # The largest share of the corpus bounds the curvature, so this step does not overshoot.
-        step = step or total / max(held)
-        misses.append([step * x for x in miss])
-    return masses.withColumn("rate", rate())
+        step = -np.linalg.lstsq(curve, miss, rcond=None)[0]
+        longest = np.abs(step).max()
+        logs = logs + step * (np.log1p(longest) / longest)
+    raise ValueError(f"the documents can't be mixed to the wanted shares; the largest miss is {np.abs(miss).max():.4f}")
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
@@ -115,7 +131,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float])
     * Null and empty texts count one token and have the classifier's posterior for no words.
     * Equal texts have equal rates; repeated rows come back repeated.
     * A wanted domain that no labelled row names can't be filled and raises ``ValueError``,
-      unless ``docs`` is empty, which gives an empty table.
+      as do shares that the documents can't be mixed to.  Empty ``docs`` give an empty table.
     """
     if docs.isEmpty():
         return docs.select(F.col("doc_id"), F.lit(0).cast("long").alias("text_hash"), F.lit(0.0).alias("n_tokens"),

@@ -28,6 +28,20 @@ def test_rates_match_the_plain_solution(spark):
     assert (tokens * rate) @ posterior / tokens.sum() == pytest.approx(targets, abs=1e-3)
 
 
+def test_rates_reach_rare_domains(spark):
+    shares, targets = [0.9, 0.08, 0.0199, 0.0001], [0.4, 0.2, 0.2, 0.2]
+    for sure in (1.0, 0.9):
+        rows = [(i, 1e6 * s, [sure if j == i else (1 - sure) / 3 for j in range(4)]) for i, s in enumerate(shares)]
+        masses = spark.createDataFrame(rows, "doc_id long, n_tokens double, posterior array<double>")
+        got = fit_rates(masses, targets).collect()
+        held = sum(r["n_tokens"] * r["rate"] * np.array(r["posterior"]) for r in got) / 1e6
+        assert held == pytest.approx(targets, abs=1e-3)
+    with pytest.raises(ValueError, match="can't be mixed"):
+        fit_rates(masses, [0.97, 0.01, 0.01, 0.01])
+    without_last = [r["rate"] for r in fit_rates(masses, [0.4, 0.3, 0.3, 0.0]).orderBy("doc_id").collect()]
+    assert without_last[3] == 0 and min(without_last[:3]) > 0
+
+
 def test_classifier_on_texts_it_has_not_seen(spark):
     rng = np.random.default_rng(2)
     rows = [(i, sentence(rng, d, 12), d) for i in range(60) for d in WORDS]
