@@ -34,7 +34,7 @@ def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the wanted shares of languages call for, each at least once."""
+    """Documents as often as the wanted shares of languages call for, each of a wanted language at least once."""
     return mix(docs, docs.withColumn("domain", F.col("lang")), LANGUAGE_SHARES)
 
 

@@ -27,8 +27,6 @@ TRAINING_ROWS = 20_000
 TOLERANCE = 1e-3
 #: Rounds after which fitting gives up with an error; a few are usual.
 MAX_ROUNDS = 100
-#: How often one document may enter a mix.
-MOST_COPIES = 4
 #: Wanted shares of the languages of a corpus.
 LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
@@ -152,25 +150,22 @@ def copies(rate: Column, *key: Column | str) -> Column:
 
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """``docs`` with each row as often as its rate says and at least once, in the same columns.
+    """``docs`` with each row as often as its rate says, in the same columns.
 
-    The rates are scaled up until the lowest is one, so the mix has the wanted shares
-    without losing a document.  Where that would repeat a document more than
-    ``MOST_COPIES`` times, rates below the lowest that avoids it are raised to it; the
-    shares are then met as far as whole documents allow.  Rows are told apart by
-    ``doc_id`` and text.
+    The rates are scaled up until the lowest that is not zero is one, so the mix has the
+    wanted shares without losing a document; only those most likely of a domain wanted at
+    zero stay out.  Rows are told apart by ``doc_id`` and text.
     """
     rates = mixing_rates(docs, labelled, shares).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "rate")
-    low, high = rates.agg(F.min("rate"), F.max("rate")).first()
-    if low is None:
-        return docs
-    unit = max(low, high / MOST_COPIES)
-    often = copies(F.greatest(F.col("rate") / unit, F.lit(1.0)), "_id", "_hash").alias("_copies")
-    # Most documents stay single: only those that repeat take part in the join.
-    extra = rates.select("_id", "_hash", often).where("_copies > 1").distinct()
-    same = docs["doc_id"].eqNullSafe(extra["_id"]) & (F.xxhash64(docs["text"]) == extra["_hash"])
-    again = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))).alias("_copy")
-    return docs.join(extra, same, "left").select(*(docs[c] for c in docs.columns), again).drop("_copy")
+    unit = rates.where("rate > 0").agg(F.min("rate")).first()[0]
+    if unit is None:
+        return docs.limit(0)
+    often = copies(F.col("rate") / unit, "_id", "_hash").alias("_copies")
+    # Most documents stay single: only the others take part in the join.
+    other = rates.select("_id", "_hash", often).where("_copies != 1").distinct()
+    same = docs["doc_id"].eqNullSafe(other["_id"]) & (F.xxhash64(docs["text"]) == other["_hash"])
+    again = F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)))).alias("_copy")
+    return docs.join(other, same, "left").select(*(docs[c] for c in docs.columns), again).drop("_copy")
 
 
 def run_source_mixing(spark: SparkSession, root: str) -> DataFrame:

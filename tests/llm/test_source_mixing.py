@@ -77,3 +77,13 @@ def test_mix_repeats_rare_domains_and_loses_nothing(spark):
     assert got["north"][1] == 600 and got["south"][1] == 300 and got[None][0] >= 1
     assert got["south"][0] / got["north"][0] == pytest.approx(1, abs=0.06)
     assert mix(df.limit(0), df.limit(0), {"north": 1}).count() == 0
+
+
+def test_mix_meets_targets_for_a_rare_domain(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, sentence(rng, d, 20), d) for i in range(1500) for d in ["south" if i % 25 == 0 else "north"]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    got = {r["domain"]: (r["n"], r["d"]) for r in mix(df, df, {"north": 1, "south": 1}).groupBy("domain").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("d")).collect()}
+    assert got["north"][1] == 1440 and got["south"][1] == 60
+    assert got["south"][0] / (got["south"][0] + got["north"][0]) == pytest.approx(0.5, abs=0.03)
+    assert {r["domain"] for r in mix(df, df, {"south": 1}).select("domain").distinct().collect()} == {"south"}
