@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -66,11 +66,12 @@ class Finder:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], letters_per_edit: int):
-        self.items = {i: Item(text, letters_per_edit) for i, text in items}
+        # By place in the block, as an id may have several wordings.
+        self.items = [(i, Item(text, letters_per_edit)) for i, text in items]
         starts = defaultdict(list)
-        for i, text in items:
+        for place, (_, text) in enumerate(items):
             for start, piece in pieces(text, letters_per_edit):
-                starts[piece].append((i, start))
+                starts[piece].append((place, start))
         self.pieces = ahocorasick.Automaton()
         for piece, found in starts.items():
             self.pieces.add_word(piece, (len(piece), found))
@@ -80,14 +81,14 @@ class Finder:
         """The fewest edits of every item that ``text`` holds within its budget."""
         text, found, tried = normalised(text), {}, set()
         for end, (length, hits) in self.pieces.iter(text):
-            for i, start in hits:
-                item, begin = self.items[i], end + 1 - length - start
-                if found.get(i) == 0 or (i, begin) in tried:
+            for place, start in hits:
+                (i, item), begin = self.items[place], end + 1 - length - start
+                if found.get(i) == 0 or (place, begin) in tried:
                     continue
-                tried.add((i, begin))
+                tried.add((place, begin))
                 edits = item.distance_in(text[max(0, begin - item.budget) : begin + item.length + item.budget])
-                if edits <= min(item.budget, found.get(i, item.budget)):
-                    found[i] = edits
+                if edits <= item.budget:
+                    found[i] = min(edits, found.get(i, edits))
         return found
 
 
@@ -126,30 +127,40 @@ def find_benchmark_items(
     over the documents for each, so a benchmark of any size fits.
 
     * Null and empty texts hold nothing; items without a text or id are never found.
-    * Items that repeat an id count as one that has several wordings.
+    * Items that repeat an id count as one that has several wordings; the nearest gives the edits.
     * Repeated documents each come back; rows without ``doc_id`` come back without it.
     * An empty table on either side gives an empty table.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, item_ids array<long>, edits array<int>"
-    found = spark.createDataFrame([], schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    schema = "doc_id long, text_hash long, item_ids array<long>, edits array<int>"
+    hit = F.explode(F.arrays_zip("item_ids", "edits")).alias("hit")
+    passes = []
     for block in item_blocks(benchmark, block_letters):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = _finder(shared.value, letters_per_edit)
             for batch in batches:
-                hits = [(d, h) for d, t in zip(batch["doc_id"], batch["text"]) if (h := finder.find(t.as_py()))]
+                hits = [(d, x, h) for d, t, x in zip(*batch.columns) if (h := finder.find(t.as_py()))]
                 yield pa.record_batch({
-                    "doc_id": pa.array([d.as_py() for d, _ in hits], pa.int64()),
-                    "item_ids": pa.array([list(h) for _, h in hits], pa.list_(pa.int64())),
-                    "edits": pa.array([list(h.values()) for _, h in hits], pa.list_(pa.int32())),
+                    "doc_id": pa.array([d.as_py() for d, _, _ in hits], pa.int64()),
+                    "text_hash": pa.array([x.as_py() for _, x, _ in hits], pa.int64()),
+                    "item_ids": pa.array([list(h) for _, _, h in hits], pa.list_(pa.int64())),
+                    "edits": pa.array([list(h.values()) for _, _, h in hits], pa.list_(pa.int32())),
                 })
 
-        found = found.unionByName(texts.mapInArrow(search, schema))
-    hit = F.explode(F.arrays_zip("item_ids", "edits")).alias("hit")
-    return found.select("doc_id", hit).select("doc_id", F.col("hit.item_ids").alias("item_id"), "hit.edits")
+        found = texts.mapInArrow(search, schema).select("doc_id", "text_hash", hit)
+        passes.append(found.select("doc_id", "text_hash", F.col("hit.item_ids").alias("item_id"), "hit.edits"))
+    if not passes:
+        return spark.createDataFrame([], "doc_id long, item_id long, edits int")
+    if len(passes) == 1:
+        return passes[0].drop("text_hash")
+    # Wordings of one item may lie in several blocks.  Each pass finds it once in every repeated row.
+    key = ["doc_id", "text_hash", "item_id"]
+    counted = [p.groupBy(key).agg(F.min("edits").alias("edits"), F.count("*").cast("int").alias("rows")) for p in passes]
+    nearest = reduce(DataFrame.unionByName, counted).groupBy(key).agg(F.min("edits").alias("edits"), F.max("rows").alias("rows"))
+    return nearest.select("doc_id", "item_id", "edits", F.explode(F.array_repeat(F.lit(0), F.col("rows")))).drop("col")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -78,3 +78,17 @@ def test_contaminated_documents_go(spark):
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 2, 2, 3]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_every_wording_of_an_item_is_found(spark):
+    first = "which of these cities lies furthest to the north of the river"
+    second = "how many litres of water does the old mill pond hold in spring"
+    third = second.replace("old", "odd")
+    rows = [(1, f"intro {first} outro"), (2, f"intro {second} outro"), (2, f"intro {second} outro"), (3, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for wordings in ([first, second, third], [third, second, first]):
+        benchmark = spark.createDataFrame([(7, w) for w in wordings], "item_id long, text string")
+        for block_letters in (10**6, 10):  # in one block, and each in its own
+            found = find_benchmark_items(docs, benchmark, block_letters=block_letters).collect()
+            assert sorted(map(tuple, found)) == [(1, 7, 0), (2, 7, 0), (2, 7, 0)]
+        assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [3]
