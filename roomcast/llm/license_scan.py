@@ -7,7 +7,7 @@ and confirmed by the share of the template's shingles that the window holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -53,53 +53,70 @@ def signature(hashes: Column) -> Column:
 def license_templates(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """The templates with their shingles and signatures."""
     table = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, wording string")
-    return table.withColumn("wanted", F.array_distinct(shingles(F.col("wording")))).where("size(wanted) > 0").withColumn(
-        "bands", signature(F.col("wanted"))
-    )
+    table = table.withColumn("run", shingles(F.col("wording"))).where("size(run) > 0").withColumn("wanted", F.array_distinct("run"))
+    return table.withColumn("bands", signature(F.col("wanted")))
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Every license notice found: ``doc_id``, ``license``, ``first_word``, ``containment``.
 
-    One row for each document and template, with the last window that holds most of it
-    and the number of that window's first word, from 0.  ``docs`` needs ``doc_id`` and ``text``;
-    other columns are ignored.  The templates are an argument of the call and small.
+    One row for each place in a document, with the number of the notice's first word, from
+    0.  Where several templates match one place, the one with most shingles there counts: a
+    long notice goes before the sentence that it shares with others.  ``docs`` needs
+    ``doc_id`` and ``text``; other columns are ignored.  The templates are an argument of
+    the call and small.
 
     * Null, empty and short texts hold no notice; templates of fewer than five words are not looked for.
     * Repeated rows give one result; rows without ``doc_id`` give theirs without it.
     * An empty table gives an empty table.
     """
     known = license_templates(docs.sparkSession, templates)
-    rows = known.select("wanted").collect()
-    hashes = sorted({h for r in rows for h in r["wanted"]})
+    runs = [r["run"] for r in known.select("run").collect()]
+    hashes = sorted({h for run in runs for h in run})
     if not hashes:
         return docs.sparkSession.createDataFrame([], "doc_id long, license string, first_word int, containment double")
-    lengths = sorted({len(r["wanted"]) for r in rows})
+    by_length = {n: sorted({h for run in runs if len(run) == n for h in run}) for n in sorted(set(map(len, runs)))}
     # The minimum of a window equals a template's only where the window holds that very
     # shingle, so windows without any shingle of any template need no signature.
-    hashed = docs.select("doc_id", shingles(F.col("text")).alias("all")).where(F.exists("all", lambda x: x.isin(hashes)))
-    hits = F.filter(F.transform("all", lambda x, i: F.when(x.isin(hashes), i)), lambda i: i.isNotNull())
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles(F.col("text")).alias("all"))
+    hits = F.filter(F.transform("all", lambda x, i: F.when(x.isin(hashes), F.struct(x.alias("hash"), i.alias("at")))), lambda i: i.isNotNull())
 
     def windows(length: int) -> Column:
         """Windows that hold any stretch of ``length`` shingles whole, where a hit lies in them."""
         step = max(1, length // 4)
         size = length + step
-        starts = F.array_distinct(F.flatten(F.transform("hits", lambda i: F.transform(
-            F.sequence(F.greatest(F.ceil((i - size + 1) / step), F.lit(0)).cast("int"), F.floor(i / step).cast("int")),
+        own = F.filter("hits", lambda hit: hit["hash"].isin(by_length[length]))
+        starts = F.array_distinct(F.flatten(F.transform(own, lambda hit: F.transform(
+            F.sequence(F.greatest(F.ceil((hit["at"] - size + 1) / step), F.lit(0)).cast("int"), F.floor(hit["at"] / step).cast("int")),
             lambda k: k * step,
         ))))
         return F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("all", s + 1, F.lit(size)).alias("held")))
 
-    cut = hashed.withColumn("hits", hits).select("doc_id", F.explode(F.concat(*map(windows, lengths))).alias("w"))
-    cut = cut.select("doc_id", "w.*")
+    near = hashed.where(F.exists("all", lambda x: x.isin(hashes))).withColumn("hits", hits)
+    cut = near.select("doc_id", "text_hash", F.explode(F.concat(*map(windows, by_length))).alias("w"))
+    cut = cut.select("doc_id", "text_hash", "w.*")
     banded = cut.select("*", F.posexplode(signature(F.col("held"))).alias("band", "low"))
-    offers = known.select("template", "license", "wanted", F.posexplode("bands").alias("band", "low"))
-    part = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
-    best = F.max(F.struct("containment", "start"))
-    return (
-        banded.join(offers, ["band", "low"]).withColumn("containment", part).where(F.col("containment") >= CONTAINMENT)
-        .groupBy("doc_id", "template", "license").agg(best.alias("best"))
-        .select("doc_id", "license", F.col("best.start").alias("first_word"), "best.containment")
+    offers = known.select("license", "run", "wanted", F.posexplode("bands").alias("band", "low"))
+    # Each shingle of the template that the window holds says where the notice starts; the middle one is taken.
+    begins = F.array_sort(F.filter(F.transform("held", lambda x, i: F.when(
+        F.array_contains("run", x), F.col("start") + i + 1 - F.array_position("run", x))), lambda i: i.isNotNull()))
+    shared = F.size(F.array_intersect("wanted", "held"))
+    found = (
+        banded.join(F.broadcast(offers), ["band", "low"]).withColumn("shared", shared)
+        .where(F.col("shared") >= CONTAINMENT * F.size("wanted"))
+        .select("doc_id", "text_hash", "license", "shared", F.size("wanted").alias("length"),
+                F.greatest(F.get(begins, F.floor(F.size(begins) / 2).cast("int")), F.lit(0)).cast("int").alias("first_word"))
+        .distinct()
+    )
+    # A match that starts before three quarters of an earlier one have passed stands in the same place.
+    text = Window.partitionBy("doc_id", "text_hash")
+    ordered = text.orderBy("first_word", "length", "license", "shared")
+    reach = F.max(F.col("first_word") + F.ceil(F.col("length") * 0.75)).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    placed = found.withColumn("reach", reach).withColumn("place", F.count(F.when(F.col("first_word") >= F.col("reach"), 1)).over(
+        ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    best = F.max(F.struct("shared", (-F.col("length")).alias("shorter"), (-F.col("first_word")).alias("earlier"), "license")).alias("best")
+    return placed.groupBy("doc_id", "text_hash", "place").agg(best).select(
+        "doc_id", "best.license", (-F.col("best.earlier")).alias("first_word"), (F.col("best.shared") / -F.col("best.shorter")).alias("containment")
     )
 
 

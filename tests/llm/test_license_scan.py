@@ -32,3 +32,13 @@ def test_finds_notices_wherever_they_stand(spark):
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert scan_licenses(df).count() == scan_licenses(df, []).count() == 0
+
+
+def test_every_place_of_a_repeated_notice(spark):
+    gpl, mit = TEMPLATES[6][1], TEMPLATES[8][1]
+    text = f"{gpl} {gpl} between {mit} " + "x " * 500 + gpl
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    words = len(gpl.replace("/", " ").split())
+    places = sorted((r["first_word"], r["license"]) for r in found)
+    assert [spdx for _, spdx in places] == ["GPL-3.0", "GPL-3.0", "MIT", "GPL-3.0"]
+    assert [at for at, _ in places[:3]] == [0, words, 2 * words + 1]
