@@ -16,18 +16,54 @@ CONTAINMENT = 0.8
 #: least 0.36 of all shingles with it, and so meets it in some band with a chance of 1 - 0.64 ** 24 > 0.9999.
 BANDS = 24
 
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+_LIBRARY = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_SOURCE = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+_BSD_BINARY = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_CC = "This work is licensed under a Creative Commons {} International License"
+_CC_SHORT = "This work is licensed under CC {}"
+
 #: The public wording of common notices, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("BSD-3-Clause", _BSD),
+    ("CC-BY-4.0", _CC.format("Attribution 4.0")),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", _GNU.format("General Public License", 3)),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Distributed under the MIT License"),
+    ("MIT", "Available under the MIT License"),
+    ("MIT", "Licensed under the terms of the MIT License"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", _GNU.format("General Public License", 2)),
+    ("LGPL-2.1", _LIBRARY.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", 3)),
+    ("LGPL-3.0", _LIBRARY.format("Lesser General Public License", 3)),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", 3)),
+    ("BSD-2-Clause", f"{_BSD}: 1. {_BSD_SOURCE} 2. {_BSD_BINARY}"),
+    ("BSD-2-Clause", f"{_BSD}: {_BSD_SOURCE} {_BSD_BINARY}"),
+    ("BSD-3-Clause", f"{_BSD}: 1. {_BSD_SOURCE} 2. {_BSD_BINARY} 3. {_BSD_NAMES}"),
+    ("BSD-3-Clause", f"{_BSD}: {_BSD_SOURCE} {_BSD_BINARY} {_BSD_NAMES}"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike 4.0")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial 4.0")),
+    ("CC-BY-4.0", _CC_SHORT.format("BY 4.0")),
+    ("CC-BY-SA-4.0", _CC_SHORT.format("BY-SA 4.0")),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
 

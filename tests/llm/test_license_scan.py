@@ -42,3 +42,18 @@ def test_every_place_of_a_repeated_notice(spark):
     places = sorted((r["first_word"], r["license"]) for r in found)
     assert [spdx for _, spdx in places] == ["GPL-3.0", "GPL-3.0", "MIT", "GPL-3.0"]
     assert [at for at, _ in places[:3]] == [0, words, 2 * words + 1]
+
+
+def test_standard_notices(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = next(t for spdx, t in TEMPLATES if spdx == "BSD-2-Clause")
+    cases = [
+        ("GPL-2.0", gnu.format("General Public License", 2)), ("GPL-3.0", gnu.format("General Public License", 3)),
+        ("LGPL-3.0", gnu.format("Lesser General Public License", 3)), ("AGPL-3.0", gnu.format("Affero General Public License", 3)),
+        ("MIT", "This project is licensed under the MIT License."), ("BSD-2-Clause", bsd.replace("the following disclaimer", "this disclaimer", 1)),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ]
+    rows = [(i, f"some words before {notice} and after") for i, (_, notice) in enumerate(cases)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, spdx) for i, (spdx, _) in enumerate(cases)]
