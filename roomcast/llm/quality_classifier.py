@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, wraps
 from operator import eq
 from zlib import crc32
 
@@ -30,6 +30,8 @@ GOOD, JUNK, ABSTAIN = 1, 0, -1
 FEATURES = 512
 #: Documents that the scorer is trained on, about; the labellers are weighed on all.
 TRAINING_ROWS = 20_000
+#: Letters up to which results for a word are kept.
+SHORT_WORD = 64
 
 #: A text goes only where the scorer is this sure that it is junk.
 KEEP_FROM = 0.1
@@ -46,11 +48,21 @@ class Profile:
     shapes: Counter
 
 
-@lru_cache(maxsize=1 << 18)
+def remembered(size: int):
+    """Keeps the last ``size`` results for short words; long ones rarely come back and would fill the memory."""
+
+    def keep(f: Callable) -> Callable:
+        known = lru_cache(maxsize=size)(f)
+        return wraps(f)(lambda word: known(word) if len(word) <= SHORT_WORD else f(word))
+
+    return keep
+
+
+@remembered(1 << 18)
 def shape(word: str) -> str:
     """A word with each run of capitals, small letters and digits as one sign: ``Don't!!`` is ``Aa'a!``."""
     signs = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
-    return re.sub(r"(.)\1+", r"\1", "".join(signs))[:12]
+    return re.sub(r"(.)\1+", r"\1", "".join(signs))
 
 
 def profile(text: str | None) -> Profile:
@@ -66,19 +78,19 @@ def share(p: Profile, wanted: Callable[[str], bool]) -> float:
     return sum(n for s, n in p.shapes.items() if wanted(s)) / max(1, p.words)
 
 
-@lru_cache(maxsize=1 << 16)
+@remembered(1 << 16)
 def plain(s: str) -> bool:
     """A word as prose has it: small letters, perhaps after a capital, perhaps with a mark behind."""
     return re.fullmatch(r"A?a[.,;:!?]?", s) is not None
 
 
-@lru_cache(maxsize=1 << 16)
+@remembered(1 << 16)
 def marked(s: str) -> bool:
     """A word with signs that prose lacks."""
     return re.search(r"[^\w\s.,;:!?'\"()-]", s) is not None
 
 
-@lru_cache(maxsize=1 << 16)
+@remembered(1 << 16)
 def slot(feature: str) -> int:
     """The place of a feature in the hashed vector."""
     return crc32(feature.encode("utf-8", "replace")) % FEATURES

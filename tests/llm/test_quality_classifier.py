@@ -30,6 +30,13 @@ def test_votes_and_features_of_odd_texts():
         assert np.linalg.norm(features(text)) == pytest.approx(1)
 
 
+def test_long_words_count_whole():
+    # Made-up text without spaces: alike at first, then with signs that prose lacks.
+    start = "river,mill." * 10
+    assert votes(start) != votes(start + "{}<>" * 10)
+    assert not np.array_equal(features(start), features(start + "wheel,"))
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")
