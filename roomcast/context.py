@@ -43,6 +43,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When the file at ``path`` was last written, in milliseconds; ``None`` without one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(target).getModificationTime() if store.exists(target) else None
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote, in whatever store it lies."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

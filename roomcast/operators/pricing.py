@@ -19,13 +19,14 @@ def rate_by_effective_day(rate_edits: DataFrame) -> DataFrame:
 
     This is an ordinary grouped ``max`` of a struct, so it is partially aggregated
     before the shuffle and the log shrinks to at most one row per property and day
-    whatever its size or skew.
+    whatever its size or skew.  Rates may be texts as landed or numbers of the cleaned log.
     """
+    is_text = dict(rate_edits.dtypes)["new_rate"] == "string"
     edits = rate_edits.select(
         "property_id",
         "edit_id",
         "modified_date",
-        parse_plain_number("new_rate").alias("new_rate"),
+        (parse_plain_number("new_rate") if is_text else F.col("new_rate")).alias("new_rate"),
     ).filter(F.col("modified_date").isNotNull() & F.col("new_rate").isNotNull())
     return (
         edits.groupBy("property_id", first_day_on_or_after("modified_date").alias("effective_date"))

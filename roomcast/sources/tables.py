@@ -79,6 +79,8 @@ def read_export_csv(spark: SparkSession, paths: str | list[str], name: str) -> D
             .option("multiLine", True)
             .option("escape", '"')
             .option("inferSchema", False)
+            # Only an empty field is null; a quoted empty text stays one.
+            .option("nullValue", "\u0000")
             .csv(path)
         )
         frames.append(raw.toDF(*normalized_names(raw.columns)))

@@ -16,6 +16,8 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
         ("C1", 7001, dt.datetime(2024, 1, 1, 10, 30), None, dt.date(2024, 2, 1), dt.date(2024, 2, 3),
          "KING", "BAR", 2, 129.5, "Y", 'late arrival, "VIP"\nsecond line'),
         ("C2", 7002, None, "00/00/0000", None, dt.date(2024, 3, 2), "QQ", "GOV", -1, 0.0, None, None),
+        ("C3", 7002, dt.datetime(2024, 1, 1, 10, 30, 5, 123456), "  ", None, None, " QQ ", "", 0, 1e-7, "\t", '"'),
+        ("C4", 7002, None, "", None, None, "a\\", "\\", 1, 1234567890.5, "x\r\ny", '\n"a","b"\n\n,'),
     ]
     schema = (
         "confirmation_number string, property_id bigint, created_date timestamp_ntz, cancel_date string, "
