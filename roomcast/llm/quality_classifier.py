@@ -9,6 +9,7 @@ a linear scorer over hashed word shapes is trained, and the scorer judges every
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -58,15 +59,45 @@ def remembered(size: int):
     return keep
 
 
+#: Scripts that put no spaces between words: Thai and Lao, Tibetan, Burmese, Khmer, Japanese kana, Chinese characters.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+#: One character of these scripts with its marks, or whatever stands between them.
+UNIT = re.compile(rf"[{UNSPACED}][^\w\s]*|[^\s{UNSPACED}]+")
+#: How punctuation beyond ASCII counts, by its Unicode category.
+LIKE = {"Po": ".", "Pd": "-", "Ps": "(", "Pe": ")", "Pi": '"', "Pf": '"'}
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text; in scripts without spaces each character counts as one."""
+    return UNIT.findall(text) if not text.isascii() and HAS_UNSPACED.search(text) else text.split()
+
+
+def sign(c: str) -> str:
+    """What a character counts as; marks and joiners belong to the letter before and count as nothing."""
+    if c.isupper():
+        return "A"
+    if c.isalpha():
+        return "a"
+    if c.isdigit():
+        return "0"
+    if c.isascii():
+        return c
+    kind = unicodedata.category(c)
+    if kind[0] == "M" or c in "\u200c\u200d":
+        return ""
+    like = unicodedata.normalize("NFKC", c)
+    return like if len(like) == 1 and like.isascii() else LIKE.get(kind, c)
+
+
 @remembered(1 << 18)
 def shape(word: str) -> str:
     """A word with each run of capitals, small letters and digits as one sign: ``Don't!!`` is ``Aa'a!``."""
-    signs = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
-    return re.sub(r"(.)\1+", r"\1", "".join(signs))
+    return re.sub(r"(.)\1+", r"\1", "".join(map(sign, word)))
 
 
 def profile(text: str | None) -> Profile:
-    words = (text or "").split()
+    words = words_of(text or "")
     counts = Counter(words)
     shapes = Counter()
     for word, n in counts.items():
@@ -80,8 +111,8 @@ def share(p: Profile, wanted: Callable[[str], bool]) -> float:
 
 @remembered(1 << 16)
 def plain(s: str) -> bool:
-    """A word as prose has it: small letters, perhaps after a capital, perhaps with a mark behind."""
-    return re.fullmatch(r"A?a[.,;:!?]?", s) is not None
+    """A word as prose has it: small letters, perhaps after a capital, perhaps with marks behind or in quotes."""
+    return re.fullmatch(r"""["'(]?A?a[.,;:!?]*["')]?[.,;:!?]?""", s) is not None
 
 
 @remembered(1 << 16)
