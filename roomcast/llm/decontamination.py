@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.llm.quality_classifier import HAS_UNSPACED
+
 #: One edit is allowed for so many letters of an item; pieces are about as long.
 LETTERS_PER_EDIT = 20
 #: Letters of benchmark items that are sent to the executors at a time.
@@ -35,6 +37,11 @@ def pieces(item: str, letters_per_edit: int = LETTERS_PER_EDIT) -> list[tuple[in
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def joined(pair: str) -> bool:
+    """Whether two neighbouring characters belong to one word; scripts without spaces have no such pairs."""
+    return len(pair) == 2 and pair.isalnum() and not HAS_UNSPACED.search(pair)
+
+
 class Item:
     """A benchmark item ready for distance searches."""
 
@@ -86,6 +93,8 @@ class Finder:
                 if found.get(i) == 0 or (place, begin) in tried:
                     continue
                 tried.add((place, begin))
+                if not item.budget and (joined(text[max(0, begin - 1) : begin + 1]) or joined(text[end : end + 2])):
+                    continue  # a short item inside a longer word
                 edits = item.distance_in(text[max(0, begin - item.budget) : begin + item.length + item.budget])
                 if edits <= item.budget:
                     found[i] = min(edits, found.get(i, edits))
@@ -123,8 +132,8 @@ def find_benchmark_items(
 
     Case and white space don't count.  An item may have one edit (a letter put in, left
     out or replaced) for each ``letters_per_edit`` letters; a shorter one must occur as
-    it is.  The items go to the executors in blocks of ``block_letters``, with one pass
-    over the documents for each, so a benchmark of any size fits.
+    it is and not inside a longer word.  The items go to the executors in blocks of
+    ``block_letters``, with one pass over the documents for each.
 
     * Null and empty texts hold nothing; items without a text or id are never found.
     * Items that repeat an id count as one that has several wordings; the nearest gives the edits.

@@ -92,3 +92,9 @@ def test_every_wording_of_an_item_is_found(spark):
             found = find_benchmark_items(docs, benchmark, block_letters=block_letters).collect()
             assert sorted(map(tuple, found)) == [(1, 7, 0), (2, 7, 0), (2, 7, 0)]
         assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [3]
+
+
+def test_short_items_are_whole_words(spark):
+    docs = spark.createDataFrame([(1, "I know it"), (2, "oh no, it is"), (3, "No"), (4, "我们知道北京很大"), (5, "piano no")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "no"), (2, "北京")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, items).collect()} == {(2, 1), (3, 1), (4, 2), (5, 1)}
