@@ -25,7 +25,7 @@ from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage,
 )
 
-from roomcast.context import fresh_path
+from roomcast.context import cut_lineage, fresh_path
 
 #: Columns that come straight from a record's own headers.
 HEADERS = {
@@ -45,11 +45,14 @@ BATCH_BYTES = 8 << 20
 SMALLEST_DUPLICATE = 1000
 
 
+def store_address(path: str) -> str:
+    """A Spark path as Arrow knows it."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path))
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    """The file system of a path or URI, and the path in it; ``ValueError`` for a store that Arrow doesn't know."""
+    return fs.FileSystem.from_uri(store_address(path)) if re.match(r"\w+:/", path) else (fs.LocalFileSystem(), path)
 
 
 def gzip_member(record: bytes) -> bytes:
@@ -288,6 +291,7 @@ def read_warc(spark: SparkSession, path: str, **headers: str | list[str]) -> Dat
 
 def write_warc(records: DataFrame, path: str) -> None:
     """Add ``records``, with the columns that :func:`read_warc` returns, to the archives in ``path``."""
+    open_store(path)  # an unknown store fails here and not in the tasks
     records.sparkSession.dataSource.register(WarcSource)
     columns = [F.col(c).cast("string") for c in HEADERS] + [F.col("payload_length").cast("long"), F.col("payload").cast("binary")]
     records.select(*columns).write.format("warc").mode("append").save(path)
@@ -310,7 +314,8 @@ def page_records(pages: DataFrame, smallest_duplicate: int = SMALLEST_DUPLICATE)
         {"digest": F.sha1("payload"), "payload_length": F.octet_length("payload").cast("long")}
     )
     large = F.col("payload_length") >= smallest_duplicate
-    repeated = (
+    # Written first: Spark can then split the join's share of a payload that very many pages have.
+    repeated = cut_lineage(
         pages.where(large).groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select(F.col("digest").alias("_digest"), "original")
     )
@@ -319,7 +324,7 @@ def page_records(pages: DataFrame, smallest_duplicate: int = SMALLEST_DUPLICATE)
     return pages.join(repeated, (F.col("digest") == F.col("_digest")) & large, "left").select(
         F.concat(F.lit("<"), urn, "page_id", F.lit(">")).alias("record_id"),
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("record_date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("record_date"),
         F.col("url").alias("target_uri"),
         F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.when(revisits, F.concat(F.lit("<"), urn, "original", F.lit(">"))).alias("refers_to"),

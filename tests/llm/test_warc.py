@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -105,3 +106,20 @@ def test_empty_table(spark):
     path = fresh_path(spark, "test-warc")
     write_warc(page_records(spark.createDataFrame([], "page_id long, url string, html string")), path)
     assert read_warc(spark, path).count() == 0
+
+
+def test_stores_are_known_by_their_addresses():
+    assert warc.store_address("s3a://bucket/key") == "s3://bucket/key" and warc.store_address("file:/a b") == "file:///a b"
+    with pytest.raises(ValueError):
+        warc.open_store("dbfs:/made/up")
+
+
+def test_dates_are_universal_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stated = warc.page_records(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string")).first().record_date
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    age = dt.datetime.now(dt.timezone.utc) - dt.datetime.fromisoformat(stated)
+    assert abs(age.total_seconds()) < 600
