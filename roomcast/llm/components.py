@@ -18,7 +18,8 @@ def _toward_smallest(edges: DataFrame, smaller_only: bool) -> DataFrame:
         views = edges
     else:
         views = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = views.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    # Written first: Spark can then split the join's share of a node with very many neighbours.
+    lowest = cut_lineage(views.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")))
     moved = views.join(lowest, "a")
     if smaller_only:
         moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(

@@ -47,15 +47,15 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``fp`` (the 64 bits as a signed long) of every row of ``docs``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), words) for t in batch["text"]], dtype="<u8")
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fp": pa.array(bits.view("<i8"))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fp": pa.array(bits.view("<i8"))})
 
-    kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return kept.mapInArrow(add, "doc_id long, fp long")
+    kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return kept.mapInArrow(add, "doc_id long, text_hash long, fp long")
 
 
 def _close_in_bucket(fps: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -133,6 +133,16 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     return variants.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long").distinct()
 
 
+def grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """:func:`fingerprints` with each row's group, named by one of its fingerprints and by its smallest ``doc_id``."""
+    found = cut_lineage(fingerprints(docs, words))
+    distinct = cut_lineage(found.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(close_fingerprints(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    member = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return found.join(member.join(smallest, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of near-duplicates of every document: ``doc_id``, ``fp``, ``component_id``.
 
@@ -146,24 +156,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
       of such rows alone has a null ``component_id``.
     * An empty table gives an empty table.
     """
-    found = cut_lineage(fingerprints(docs, words))
-    distinct = cut_lineage(found.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(close_fingerprints(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    member = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = member.join(smallest, "component").select("fp", "component_id")
-    return found.join(ids, "fp").select("doc_id", "fp", "component_id")
+    return grouped(docs, words, max_bits).select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of the smallest ``doc_id``.
 
-    Rows without ``doc_id`` all stay, as nothing tells them apart.  Of rows that
-    repeat the kept ``doc_id`` one stays.
+    Rows without ``doc_id`` all stay, as nothing tells them apart.  Different texts under one
+    ``doc_id`` are different documents: each group keeps one of its own.  Of rows that
+    repeat the kept id and text one stays.
     """
-    keep = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    with_id = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return with_id.join(keep, with_id["doc_id"] == keep["_kept"], "left_semi").unionByName(docs.where("doc_id is null"))
+    groups = grouped(docs, words, max_bits).where("doc_id is not null").groupBy("component")
+    keep = groups.agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(
+        F.col("kept.doc_id").alias("_id"), F.col("kept.text_hash").alias("_hash")
+    )
+    hashed = docs.where("doc_id is not null").withColumn("_text_hash", F.xxhash64("text"))
+    chosen = hashed.join(keep, (F.col("doc_id") == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash").unionByName(docs.where("doc_id is null"))
 
 
 def run_simhash_dedup(spark: SparkSession, root: str) -> DataFrame:

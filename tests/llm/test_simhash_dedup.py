@@ -75,6 +75,12 @@ def test_groups_and_odd_rows(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 4, 7]
 
 
+def test_different_texts_under_one_id_are_different_documents(spark):
+    first, second = (" ".join(f"{word}{i}" for i in range(200)) for word in ("mill", "river"))
+    df = spark.createDataFrame([(1, first), (1, second), (1, second), (2, second), (3, first)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(df).collect())) == [(1, first), (1, second)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
