@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.functions import exact_sum, nan_to_null, parse_timestamp_text
+from roomcast.functions import exact_sum, nan_to_null, parse_timestamp_text, percent_change
 from roomcast.functions.numeric import to_exact
 from roomcast.operators.cleaning import without_rate_sentinel
 
@@ -15,12 +15,6 @@ ACCOUNTS = ("room_type", "source", "market", "stay")
 KPIS = {"occupancy_lift": "occupancy_rate", "adr_lift": "adr", "revpar_lift": "revpar"}
 
 
-def change_from(now: str, before: str) -> Column:
-    """Change in percent of the earlier value's size; 0 where that is 0."""
-    old = F.col(before).cast("double")
-    return F.when(old == 0, 0.0).otherwise((F.col(now) - old) / F.abs(old) * 100)
-
-
 def pace_vs_last_year(bookings: DataFrame, year: int) -> DataFrame:
     """Nights and revenue on the books at each month's start of ``year``, against a year earlier.
 
@@ -60,8 +54,8 @@ def pace_vs_last_year(bookings: DataFrame, year: int) -> DataFrame:
         )
         .select(
             "property_id", "snapshot_date", "stay_month",
-            "nights", "nights_last_year", change_from("nights", "nights_last_year").alias("nights_change"),
-            "revenue", "revenue_last_year", change_from("revenue", "revenue_last_year").alias("revenue_change"),
+            "nights", "nights_last_year", percent_change("nights", "nights_last_year").alias("nights_change"),
+            "revenue", "revenue_last_year", percent_change("revenue", "revenue_last_year").alias("revenue_change"),
         )
     )
 

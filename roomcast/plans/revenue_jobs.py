@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomcast.operators import revenue
-from roomcast.operators.cleaning import clean_rate_changes
+from roomcast.operators import demand, revenue
+from roomcast.operators.cleaning import clean_bookings, clean_rate_changes
+from roomcast.plans import sql_parts
 from roomcast.plans.daily_jobs import run_daily_kpis
 from roomcast.plans.feed_jobs import event_table, holiday_table, weather_table
 from roomcast.sources.tables import read_table
@@ -15,6 +16,7 @@ EVENT_DRIVERS = [
     "is_tennis_event", "is_major_concert", "is_local_music_event",
 ]
 WEATHER_DRIVERS = ["had_precipitation", "had_snow"]
+CURVE_DATE = "2025-11-01"
 
 
 def run_pace_vs_last_year(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +45,32 @@ def run_demand_drivers(spark: SparkSession, root: str) -> DataFrame:
 def run_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Room nights and revenue per day by room type, source, market and stay records, and their gaps."""
     return revenue.source_reconciliation(*(read_table(spark, root, t) for t in ("room_type_stats", "segment_stats", "stay_nights")))
+
+
+def run_cancellation_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Per property, the share of bookings held so many days before arrival that survive to it."""
+    return demand.cancellation_curve(clean_bookings(read_table(spark, root, "bookings")), CURVE_DATE)
+
+
+def run_unconstrained_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated demand per property, room type and day, above sales on sold-out days."""
+    return demand.unconstrained_demand(read_table(spark, root, "room_type_stats"))
+
+
+# What the cancellation job returns, stated as DuckDB SQL over views named like the landed
+# tables, booking by booking and day by day.
+
+
+def _days_before(instant: str) -> str:
+    return f"greatest(floor(date_diff('microsecond', {instant}, arrival_date::TIMESTAMP) / 86400e6), 0)::INTEGER"
+
+
+CANCELLATION_CURVES_SQL = (
+    f"WITH b AS (SELECT *, coalesce(cancel_date < TIMESTAMP '{CURVE_DATE}', false) AS gone FROM ({sql_parts.clean_bookings_select()}) "
+    f"WHERE arrival_date IS NOT NULL AND created_date < TIMESTAMP '{CURVE_DATE}' QUALIFY row_number() OVER (PARTITION BY confirmation_number) = 1), "
+    f"s AS (SELECT property_id, gone, {_days_before('created_date')} AS first, "
+    f"least({_days_before('created_date')}, {_days_before(f"CASE WHEN gone THEN cancel_date ELSE TIMESTAMP '{CURVE_DATE}' END")}) AS last FROM b), "
+    "d AS (SELECT *, unnest(generate_series(last, first))::INTEGER AS days_before FROM s), "
+    "c AS (SELECT property_id, days_before, count(*)::BIGINT AS at_risk, count_if(gone AND days_before = last)::BIGINT AS cancelled FROM d GROUP BY ALL) "
+    "SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY property_id ORDER BY days_before) AS survival FROM c"
+)
