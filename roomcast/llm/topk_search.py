@@ -1,14 +1,16 @@
 """Exact top-k search by inner product, skipping what cannot reach the top.
 
-The vectors are dealt out to shards that hold one posting list for each dimension, with
-the lowest and highest weight in it.  A query orders its dimensions by what each can add
-to a score at most.  The strongest, essential ones are summed for every vector of a
-shard; the others are probed only for vectors that can still enter the query's top k.
+The vectors stay where they are, in shards that hold one posting list for each dimension,
+with the lowest and highest weight in it; blocks of queries of bounded size are sent to
+them.  A query orders its dimensions by what each can add to a score at most.  The
+strongest, essential ones are summed for every vector of a shard; the others are probed
+only for vectors that can still enter the query's top k.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,10 @@ from roomcast.context import cut_lineage
 
 SCALE = 1024
 TOP_K = 10
-#: Vectors in a shard and queries in a block, about; a task compares one block with one shard.
+#: Vectors in a shard, about.
 SHARD_ROWS = 8192
-BLOCK_ROWS = 1024
+#: Weights in a block of queries, about: 32 MB that every executor holds at a time.
+BLOCK_WEIGHTS = 1 << 22
 #: Dimensions probed between two looks at which vectors are still in the running.
 PROBE = 8
 
@@ -34,33 +37,63 @@ def quantised(embedding: Column, scale: int = SCALE) -> Column:
     return F.when(finite, whole)
 
 
-def top_of_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
-    """The ``k`` best vectors of a shard for each query, as (query id, ids, scores); equal scores keep the smaller id.
+def top_of_shard(
+    query: np.ndarray, vectors: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], alive: np.ndarray, k: int, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a shard that may be among the query's ``k`` best, with their scores.
 
-    ``ids`` ascend.  ``vectors`` hold one row for each dimension.
+    ``vectors`` hold one row for each dimension and ``bounds`` the lowest and highest weight
+    in each.  Only the rows ``alive`` are looked at.  ``least`` is a score that ``k``
+    vectors of other shards reach.
     """
-    low, high = vectors.min(1), vectors.max(1)
-    for query, query_id in zip(queries, query_ids):
-        # What a dimension adds to a score, over the least it can add in this shard.
-        floor = np.minimum(query * low, query * high)
-        bounds = np.maximum(query * low, query * high) - floor
-        order = np.argsort(-bounds, kind="stable")
-        remaining = np.cumsum(bounds[order][::-1])[::-1]
-        alive = np.flatnonzero(ids != query_id)
-        # Essential dimensions: those that carry half of all that scores can differ by.
-        done = int(np.searchsorted(-remaining, -remaining[0] / 2)) + 1
-        scores = (query[order[:done]] @ vectors[order[:done]])[alive]
-        while done < len(order):
-            if len(alive) > k:
-                rest = order[done:]
-                kth = np.partition(scores, -k)[-k] + floor[rest].sum()
-                competitive = scores + (floor[rest].sum() + remaining[done]) >= kth
-                alive, scores = alive[competitive], scores[competitive]
-            step = order[done : done + PROBE]
-            scores = scores + query[step] @ vectors[np.ix_(step, alive)]
-            done += PROBE
-        best = np.lexsort((ids[alive], -scores))[:k]
-        yield query_id, ids[alive[best]], scores[best]
+    # What a dimension adds to a score, over the least it can add in this shard.
+    floor = np.minimum(query * bounds[0], query * bounds[1])
+    spread = np.maximum(query * bounds[0], query * bounds[1]) - floor
+    order = np.argsort(-spread, kind="stable")
+    remaining = np.cumsum(spread[order][::-1])[::-1]
+    # Essential dimensions: those that carry half of all that scores can differ by.
+    done = int(np.searchsorted(-remaining, -remaining[0] / 2)) + 1
+    scores = (query[order[:done]] @ vectors[order[:done]])[alive]
+    while done < len(order) and len(alive):
+        rest = floor[order[done:]].sum()
+        needed = max(least, np.partition(scores, -k)[-k] + rest) if len(alive) > k else least
+        competitive = scores + (rest + remaining[done]) >= needed
+        alive, scores = alive[competitive], scores[competitive]
+        step = order[done : done + PROBE]
+        scores = scores + query[step] @ vectors[np.ix_(step, alive)]
+        done += PROBE
+    return alive, scores
+
+
+def search_shards(shards: Iterator[pa.RecordBatch], block: dict[int, tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best of all vectors in ``shards`` for each query; equal scores keep the smaller id.
+
+    ``block`` holds the ids and weights of the queries by their number of dimensions.
+    """
+    nothing = np.empty(0, "i8")
+    best = {width: [(nothing, nothing)] * len(ids) for width, (ids, _) in block.items()}
+    for shard in shards:
+        widths = shard["width"].to_numpy()
+        for width in set(widths) & set(block):
+            part = shard.filter(pa.array(widths == width))
+            ids = part["vec_id"].to_numpy()
+            vectors = np.ascontiguousarray(pc.list_flatten(part["weights"]).to_numpy().reshape(len(ids), -1).T)
+            bounds = vectors.min(1), vectors.max(1)
+            for i, (query_id, query) in enumerate(zip(*block[width])):
+                held, scores = best[width][i]
+                least = scores[-1] if len(scores) == k else -np.inf
+                rows, found = top_of_shard(query, vectors, bounds, np.flatnonzero(ids != query_id), k, least)
+                if len(rows):
+                    held, scores = np.concatenate([held, ids[rows]]), np.concatenate([scores, found])
+                    top = np.lexsort((held, -scores))[:k]
+                    best[width][i] = held[top], scores[top]
+    for width, (ids, _) in block.items():
+        found = best[width]
+        yield pa.RecordBatch.from_pydict({
+            "query_id": np.repeat(ids, [len(held) for held, _ in found]),
+            "vec_id": np.concatenate([held for held, _ in found]),
+            "score": np.concatenate([scores for _, scores in found]),
+        })
 
 
 def top_k_search(queries: DataFrame, vectors: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -73,45 +106,33 @@ def top_k_search(queries: DataFrame, vectors: DataFrame, k: int = TOP_K) -> Data
     * Vectors are compared with queries of as many dimensions only.
     * Rows that repeat a ``vec_id`` and its weights count once.
     * Fewer than ``k`` candidates are all returned; an empty table gives an empty table.
+
+    The vectors are shuffled once, to drop repeated rows, and read once for each block of
+    queries.  What is shuffled after that are the ``k`` best of each task.
     """
     usable = "vec_id is not null and size(weights) > 0"
+    spark = vectors.sparkSession
     queries, vectors = (
-        cut_lineage(df.where(usable).select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>"),
-                                            F.size("weights").alias("width")).distinct())
+        df.where(usable).select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>"), F.size("weights").alias("width"))
         for df in (queries, vectors)
     )
-    shards, blocks = (max(1, -(-df.count() // n)) for df, n in ((vectors, SHARD_ROWS), (queries, BLOCK_ROWS)))
-
-    def place(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n))
-
-    asked = queries.select(
-        "vec_id", "weights", "width", place(blocks).alias("block"), F.lit(True).alias("asks"),
-        F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"),
-    )
-    offered = vectors.select(
-        "vec_id", "weights", "width", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"),
-        F.lit(False).alias("asks"), place(shards).alias("shard"),
-    )
-
-    def search(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        ids = table["vec_id"].to_numpy()
-        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(len(ids), -1)
-        order = np.argsort(ids, kind="stable")
-        mine, others = order[asks[order]], order[~asks[order]]
-        rows = []
-        if len(mine) and len(others):
-            rows = list(top_of_shard(weights[mine], ids[mine], np.ascontiguousarray(weights[others].T), ids[others], k))
-        return pa.table({
-            "query_id": pa.array(np.repeat([q for q, _, _ in rows], [len(i) for _, i, _ in rows]).astype("i8")),
-            "vec_id": pa.array(np.concatenate([i for _, i, _ in rows] or [[]]).astype("i8")),
-            "score": pa.array(np.concatenate([s for _, _, s in rows] or [[]]).astype("i8")),
+    shards = max(1, -(-vectors.count() // SHARD_ROWS))
+    vectors = cut_lineage(vectors.repartition(shards, "vec_id").distinct())
+    queries = cut_lineage(queries.distinct())
+    blocks = max(1, -(-(queries.agg(F.sum("width")).first()[0] or 0) // BLOCK_WEIGHTS))
+
+    def search(number: int) -> DataFrame:
+        """The best of every part of the vectors for one block of queries."""
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toPandas()
+        block = spark.sparkContext.broadcast({
+            int(width): (rows["vec_id"].to_numpy(), np.stack(rows["weights"].to_numpy())) for width, rows in asked.groupby("width")
         })
+        found = vectors.mapInArrow(lambda parts: search_shards(parts, block.value, k), "query_id long, vec_id long, score long")
+        found = cut_lineage(found)
+        block.destroy()
+        return found
 
-    found = asked.unionByName(offered).groupBy("block", "shard", "width").applyInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
+    found = reduce(DataFrame.unionByName, map(search, range(blocks)))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -23,7 +23,7 @@ def everything(rows, is_query, k):
 
 def test_matches_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD_ROWS", 150)
-    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(topk_search, "BLOCK_WEIGHTS", 500)
     rng = np.random.default_rng(1)
     vectors = np.round(rng.normal(size=(700, 24)) * rng.uniform(0, 1, 24), 3)
     vectors[300:330] = vectors[10]  # ties
