@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomcast.context import fresh_path
+from roomcast.context import cut_lineage, fresh_path
 
 #: Virtual slots; fixed for the life of a corpus, since a document's slot depends on it.
 SLOTS = 4096
 SHARDS = 16
+#: Documents that are numbered together, about; fuller slots are numbered in parts.
+PART_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -83,9 +85,9 @@ def read_map(spark: SparkSession, path: str, version: int | None = None) -> Slot
 
 
 def slot_totals(sized: DataFrame, slots: int = SLOTS) -> tuple[list[int], list[int]]:
-    """Bytes and rows of every slot; ``sized`` has ``vslot`` and ``size``."""
+    """Bytes and rows of every slot; ``sized`` has ``vslot``, ``size`` and ``rows``."""
     size, rows = [0] * slots, [0] * slots
-    for r in sized.groupBy("vslot").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect():
+    for r in sized.groupBy("vslot").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).collect():
         size[r["vslot"]], rows[r["vslot"]] = r["size"], r["rows"]
     return size, rows
 
@@ -106,11 +108,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, map
       do rows that repeat one.
     * Columns of ``docs`` named like the three new ones are replaced.
     * An empty table gives an empty table and a map of empty slots.
+
+    Slots are fixed in number and grow with the corpus, so each is numbered in parts of
+    about ``PART_ROWS`` documents that follow one another.
     """
     spark = docs.sparkSession
-    docs = docs.drop("size", "shard", "slot", "vslot")
-    sized = docs.withColumns({"vslot": slot_of(F.col("doc_id"), slots), "size": text_size(F.col("text"))})
-    size, rows = slot_totals(sized, slots)
+    docs = docs.drop("size", "shard", "slot", "vslot", "_part")
+    parts = -(-docs.count() // (slots * PART_ROWS)) or 1
+    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id", "text"), F.lit(parts))
+    sized = docs.withColumns({"vslot": slot_of(F.col("doc_id"), slots), "_part": part, "size": text_size(F.col("text"))})
+    held = cut_lineage(sized.groupBy("vslot", "_part").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")))
+    size, rows = slot_totals(held, slots)
     if map_path is None:
         map_path, slot_map = fresh_path(spark, "slot-map"), plan_map(size, shards)
     else:
@@ -123,12 +131,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, map
         start[shard] += rows[slot]
     # One row for each slot, however large the corpus.
     places = F.broadcast(spark.createDataFrame(places, "vslot int, shard int, first long"))
-    within = Window.partitionBy("vslot").orderBy("doc_id", "size")
+    earlier = Window.partitionBy("vslot").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).join(places, "vslot").select(
+        "vslot", "_part", "shard", (F.col("first") + F.col("before")).alias("first"))
+    within = Window.partitionBy("vslot", "_part").orderBy("doc_id", "size")
     return (
         sized.withColumn("slot", F.row_number().over(within).cast("long"))
-        .join(places, "vslot")
+        .join(starts, ["vslot", "_part"])
         .withColumn("slot", F.col("slot") - 1 + F.col("first"))
-        .drop("vslot", "first")
+        .drop("vslot", "_part", "first")
     )
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from roomcast.context import fresh_path
+from roomcast.llm import sharding
 from roomcast.llm.sharding import (
     SlotMap, assign_shards, plan_map, read_map, rebalance, slot_of, slot_totals, write_map,
 )
@@ -54,10 +55,21 @@ def test_places_have_no_gaps(spark):
     assert max(load_of.values()) - min(load_of.values()) < 60
 
 
+def test_full_slots_are_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PART_ROWS", 10)
+    docs = spark.range(3000).select(F.when(F.col("id") > 1000, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit(1).alias("part"))
+    places = defaultdict(list)
+    for r in assign_shards(docs, shards=4, slots=8).collect():
+        assert r["part"] == 1  # a column of the documents
+        places[r["shard"]].append(r["slot"])
+    assert sum(map(len, places.values())) == 3000
+    assert all(sorted(p) == list(range(len(p))) for p in places.values())
+
+
 def test_a_written_map_keeps_documents_in_place(spark):
     path = fresh_path(spark, "test-map")
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
-    sized = docs.select(slot_of(F.col("doc_id")).alias("vslot"), F.lit(5).alias("size"))
+    sized = docs.select(slot_of(F.col("doc_id")).alias("vslot"), F.lit(5).alias("size"), F.lit(1).alias("rows"))
     write_map(spark, plan_map(slot_totals(sized)[0], 4), path)
     first = read_map(spark, path)
     grown = assign_shards(docs, shards=5, map_path=path)
