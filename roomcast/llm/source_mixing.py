@@ -2,8 +2,8 @@
 
 A text need not belong to one domain: a classifier that learns from labelled documents
 gives the probability of each.  A document's tokens count towards every domain in that
-proportion, and the rates at which documents enter the mix are those nearest to one
-whose expected domain totals are the wanted ones.
+proportion.  The rates at which documents enter the mix start at one and are brought to
+the wanted domain totals by projected-gradient least squares.
 """
 
 from __future__ import annotations
@@ -73,13 +73,15 @@ def domain_masses(docs: DataFrame, model: DomainModel) -> DataFrame:
 
 
 def fit_rates(masses: DataFrame, targets: list[float], tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``masses`` with ``rate``: the rates nearest to one, by relative entropy, that meet the domain totals.
+    """``masses`` with ``rate``: nonnegative rates with which the domain totals are the wanted ones.
 
-    The wanted totals add up to the tokens at hand.  A document's rate is the product of
-    one factor for each domain, raised to the document's part in it.  The factors start at
-    wanted over present share, which is right where every text has one domain, and are
-    then corrected by damped Newton steps, each from one pass that sums a few figures.
+    The wanted totals add up to the tokens at hand.  From one on, every rate follows the
+    gradient of the squared misses of the domains and is then put back into its bounds.
+    The misses are weighed by how the domains overlap, so a rare domain is as near as a
+    common one and a step that meets no bound is the last.  Each round is one pass that
+    sums a figure for each domain; a document's rate follows from its posterior and the steps.
 
+    * No rate falls below half of what the most plentiful domain needs, so no document gets lost.
     * Documents most likely of a domain wanted at zero have rate zero; in all others such
       domains are left out of account.
     * Totals that no rates can bring within ``tolerance`` raise ``ValueError``.
@@ -87,36 +89,40 @@ def fit_rates(masses: DataFrame, targets: list[float], tolerance: float = TOLERA
     wanted = [k for k, t in enumerate(targets) if t > 0]
     goal = np.array([targets[k] for k in wanted])
     present = sum((F.get("posterior", k) for k in wanted), F.lit(0.0))
-    parts = [F.get("posterior", k) / present for k in wanted]
     taken = F.array_max("posterior") == F.array_max(F.array(*(F.get("posterior", k) for k in wanted)))
-
-    def power(logs: np.ndarray) -> Column:
-        return sum((part * float(x) for part, x in zip(parts, logs)), F.lit(0.0))
-
-    total, *held = masses.agg(F.sum("n_tokens"), *(F.sum(F.when(taken, F.col("n_tokens") * part)) for part in parts)).first()
+    parts = masses.where(taken).select("n_tokens", *((F.get("posterior", k) / present).alias(f"part{i}") for i, k in enumerate(wanted)))
+    total = masses.agg(F.sum("n_tokens")).first()[0]
     if total is None:
         return masses.withColumn("rate", F.lit(1.0))
+    names = [f"part{i}" for i in range(len(wanted))]
+    pairs = [(i, j) for i in range(len(wanted)) for j in range(i + 1)]
+    overlap = np.zeros((len(wanted), len(wanted)))
+    for (i, j), x in zip(pairs, parts.agg(*(F.sum(F.col("n_tokens") * F.col(names[i]) * F.col(names[j])) for i, j in pairs)).first()):
+        overlap[i, j] = overlap[j, i] = (x or 0.0) / total
+    held = overlap.sum(axis=1)  # the parts of a document add up to one
     if not all(held):
         raise ValueError("no document belongs to some of the wanted domains")
-    logs = np.log(goal * total / np.array(held))
-    pairs = [(i, j) for i in range(len(wanted)) for j in range(i + 1)]
-    for _ in range(max_rounds):
-        mass = F.col("n_tokens") * F.exp(power(logs)) / total
-        rated = masses.where(taken).select(power(logs).alias("power"), mass.alias("mass"), *(part.alias(f"part{i}") for i, part in enumerate(parts)))
-        highest, *sums = rated.agg(F.max("power"), *(F.sum(F.col("mass") * F.col(f"part{i}") * F.col(f"part{j}")) for i, j in pairs)).first()
-        curve = np.zeros((len(wanted), len(wanted)))
-        for (i, j), x in zip(pairs, sums):
-            curve[i, j] = curve[j, i] = x
-        miss = curve.sum(axis=1) - goal  # the parts of a document add up to one
-        if np.abs(miss).max() <= tolerance:
-            return masses.withColumn("rate", F.when(taken, F.exp(power(logs))).otherwise(0.0))
-        # Any mix lies on the near side of the document with the highest power; a goal far beyond it is out of reach.
-        if logs @ goal - highest > tolerance * np.abs(logs - np.median(logs)).sum():
-            break
-        step = -np.linalg.lstsq(curve, miss, rcond=None)[0]
-        longest = np.abs(step).max()
-        logs = logs + step * (np.log1p(longest) / longest)
-    raise ValueError(f"the documents can't be mixed to the wanted shares; the largest miss is {np.abs(miss).max():.4f}")
+    weights = np.linalg.pinv(overlap, hermitian=True)
+    least = float((goal / held).min() / 2)
+    steps: list[list[float]] = []
+
+    def rate(parts: list[Column]) -> Column:
+        """Where the steps so far have brought a document with these parts."""
+        if not steps:
+            return F.lit(1.0)
+        taken_steps = F.array(*(F.array(*map(F.lit, step)) for step in steps))
+        down = lambda step: sum((part * F.get(step, i) for i, part in enumerate(parts)), F.lit(0.0))
+        return F.aggregate(taken_steps, F.lit(1.0), lambda now, step: F.greatest(now - down(step), F.lit(least)))
+
+    miss = held - goal
+    while np.abs(miss).max() > tolerance:
+        if len(steps) == max_rounds:
+            raise ValueError(f"the documents can't be mixed to the wanted shares; the largest miss is {np.abs(miss).max():.4f}")
+        steps.append([float(x) for x in weights @ miss])
+        rated = parts.withColumn("mass", F.col("n_tokens") * rate([F.col(c) for c in names]))
+        miss = np.array(rated.agg(*(F.sum(F.col("mass") * F.col(c)) for c in names)).first()) / total - goal
+    own = [F.get("posterior", k) / present for k in wanted]
+    return masses.withColumn("rate", F.when(taken, rate(own)).otherwise(0.0))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
