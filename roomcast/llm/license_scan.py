@@ -24,6 +24,19 @@ _BSD_BINARY = "Redistributions in binary form must reproduce the above copyright
 _BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 _CC = "This work is licensed under a Creative Commons {} International License"
 _CC_SHORT = "This work is licensed under CC {}"
+#: Parts of the Creative Commons licenses beside attribution, as in their short and full names.
+_CC_TERMS = {
+    "": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
+    "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives",
+}
+_GNU_NAMES = {
+    "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3"),
+}
+#: Licenses whose identifier makes a tag of at least five words.
+_TAGGED = [
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "EPL-1.0", "EPL-2.0", "CC0-1.0",
+    *_GNU_NAMES, *(f"CC-BY{short}-4.0" for short in _CC_TERMS),
+]
 
 #: The public wording of common notices, by SPDX identifier.
 TEMPLATES = [
@@ -64,6 +77,12 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", _CC_SHORT.format("BY-SA 4.0")),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *((f"CC-BY{short}-4.0", f"licensed under {article} Creative Commons Attribution{full} 4.0 International License")
+      for short, full in _CC_TERMS.items() for article in ("a", "the")),
+    *((f"CC-BY{short}-4.0", f"licensed under CC BY{short} 4.0") for short in _CC_TERMS),
+    *((spdx, f"under the terms of the GNU {kind}General Public License version {version} as published by the Free Software Foundation")
+      for spdx, (kind, version) in _GNU_NAMES.items()),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _TAGGED),
 ]
 
 
@@ -102,7 +121,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     ``doc_id`` and ``text``; other columns are ignored.  The templates are an argument of
     the call and small.
 
-    * Null, empty and short texts hold no notice; templates of fewer than five words are not looked for.
+    * Null, empty and short texts hold no notice; templates of fewer than five words are not
+      looked for, among them the SPDX tags of MIT, ISC and the Unlicense.
     * Repeated rows give one result; rows without ``doc_id`` give theirs without it.
     * An empty table gives an empty table.
     """

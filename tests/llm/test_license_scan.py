@@ -57,3 +57,27 @@ def test_standard_notices(spark):
     rows = [(i, f"some words before {notice} and after") for i, (_, notice) in enumerate(cases)]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, spdx) for i, (spdx, _) in enumerate(cases)]
+
+
+def test_notices_as_projects_write_them(spark):
+    cases = [
+        ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+        ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+        ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later"),
+        ("BSD-3-Clause", "/* SPDX-License-Identifier: BSD-3-Clause */"),
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        ("GPL-3.0", "GCC is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3, or (at your option) any later version."),
+        ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
+        ("CC-BY-4.0", "Except where otherwise noted, content on this site is licensed under a Creative Commons Attribution 4.0 International license."),
+        ("CC-BY-4.0", "The text is licensed under the Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-SA-4.0", "These slides are licensed under CC BY-NC-SA 4.0."),
+        ("CC-BY-NC-ND-4.0", "This article is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License, which permits"),
+        ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("MIT", "This project is licensed under the terms of the MIT license."),
+        ("MIT", "Code released under the MIT License."),
+        ("CC0-1.0", "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work."),
+    ]
+    found = scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(i, spdx) for i, (spdx, _) in enumerate(cases)}
