@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomcast.plans import master_jobs, refresh
 from roomcast.plans.stages import read_current, replace_table, stage_root
+from roomcast.sources import sinks
 from roomcast.sources.sinks import write_table
 from roomcast.sources.tables import read_table
 
@@ -26,6 +27,13 @@ def test_a_failed_write_leaves_the_table_in_force(spark, tmp_path):
     assert replace_table(spark, path, read_current(spark, path).where("id > 1")).count() == 3
 
 
+def test_exports_are_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    write_table(spark.range(25).coalesce(1), str(tmp_path / "t"), fmt="csv")
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 3
+    assert spark.read.option("header", True).csv(str(tmp_path / "t")).count() == 25
+
+
 @pytest.fixture
 def smallest(data_root):
     return os.path.join(data_root, "sf0.001")
