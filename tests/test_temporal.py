@@ -86,3 +86,13 @@ def test_lags_count_rows_and_rolling_means_skip_current(spark):
         prev = [v for v in vals[max(0, i - 3):i] if v is not None]
         expect = round(sum(prev) / len(prev), 4) if prev else None
         assert (r.o_roll_3d is None and expect is None) or abs(r.o_roll_3d - expect) < 1e-9
+
+
+def test_trailing_means_keep_running_totals(spark):
+    rows = [(1, i, None if i in (3, 4, 5) else i / 10) for i in range(12)]
+    df = spark.createDataFrame(rows, "k int, d int, x double")
+    got = df.select("d", *[c.alias(n) for n, c in temporal.rolling_mean_columns({"x": "x"}, [2, 28], ["k"], "d").items()])
+    frames = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RowFrame" in line]
+    assert frames and all(f.count("RowFrame") == f.count("RowFrame, unboundedpreceding$()") for f in frames)
+    means = {r.d: (r.x_roll_2d, r.x_roll_28d) for r in got.collect()}
+    assert means[0] == (None, None) and means[2] == (0.05, 0.05) and means[5] == (None, 0.1) and means[6] == (None, 0.1) and means[8] == (0.65, 0.32)
